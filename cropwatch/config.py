@@ -40,7 +40,7 @@ class CleaningConfig:
     spike_after: int = 4           # rows after it
     spike_min_values: int = 3      # deviation needs at least this many values
     fill_limit: int = 3            # forward, then backward fill reach in rows
-    chunk_rows: int = 1 << 20      # rows per window chunk of one session
+    chunk_rows: int = 50_000       # rows per window chunk of one session
     exact_quartiles: bool = True
 
     @property

@@ -1,54 +1,67 @@
 """Parsing of sensor reading times written in several day-first and month-first layouts.
 
 The text is trimmed and '/' becomes '-'.  Then the first layout that names a real
-date and time wins: day-month-year, month-day-year, then year-month-day, each with
-an optional seconds field.  Anything else is NULL.  The parts are read with regular
-expressions and assembled with ``try_make_timestamp_ntz``, which rejects impossible
-dates such as 31 February, so the result does not depend on the session time zone.
+date and time wins: day-month-year, month-day-year, then year-month-day, each as
+``H:mm`` with an optional ``:ss``.  Anything else is NULL.  Two anchored patterns
+check the layout, one split yields the numbers, and ``try_make_timestamp_ntz``
+assembles them and rejects impossible dates such as 31 February, so the result
+does not depend on the session time zone.
+
+:func:`with_reading_time` computes the layout and the numbers once per row in
+their own projection; Spark does not share subexpressions across the branches of a
+``CASE``, so the single-expression form :func:`parse_reading_time` repeats them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Two-digit-or-less day and month, four-digit year, H:mm with optional :ss.
-DMY_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{2})(:(\d{2}))?$"
-YMD_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{2})(:(\d{2}))?$"
+# Day and month of one or two digits, four-digit year, H:mm with optional :ss.
+DMY_LAYOUT = r"^\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{2}(:\d{2})?$"
+YMD_LAYOUT = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}(:\d{2})?$"
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group)
+def normalised_time_text(raw: Column) -> Column:
+    return F.regexp_replace(F.trim(raw), "/", "-")
 
 
-def _int(part: Column) -> Column:
-    return F.when(part != "", part.cast("int"))
+def _layout(text: Column) -> Column:
+    return F.when(text.rlike(DMY_LAYOUT), F.lit(1)).when(text.rlike(YMD_LAYOUT), F.lit(2))
 
 
-def _stamp(year: Column, month: Column, day: Column, hour: Column, minute: Column,
-           second: Column) -> Column:
-    sec = F.coalesce(_int(second), F.lit(0))
-    valid_time = (hour <= 23) & (minute <= 59) & (sec <= 59)
-    return F.when(valid_time, F.try_make_timestamp_ntz(year, month, day, hour, minute, sec))
+def _numbers(text: Column) -> Column:
+    return F.transform(F.split(text, "[- :]"), lambda x: x.cast("int"))
 
 
-def normalised_time_text(raw: Column) -> Column:
-    return F.regexp_replace(F.trim(raw), "/", "-")
+def _assemble(layout: Column, nums: Column) -> Column:
+    def num(i: int) -> Column:
+        return F.try_element_at(nums, F.lit(i + 1))
+
+    second = F.coalesce(num(5), F.lit(0))
+
+    def stamp(y: Column, mo: Column, d: Column) -> Column:
+        valid_time = (num(3) <= 23) & (num(4) <= 59) & (second <= 59)
+        return F.when(valid_time, F.try_make_timestamp_ntz(y, mo, d, num(3), num(4), second))
+
+    day_first = stamp(num(2), num(1), num(0))
+    month_first = stamp(num(2), num(0), num(1))
+    iso = stamp(num(0), num(1), num(2))
+    return F.when(layout == 1, F.coalesce(day_first, month_first)).when(layout == 2, iso)
 
 
 def parse_reading_time(raw: Column) -> Column:
     """TIMESTAMP_NTZ from reading-time text, or NULL when no layout fits."""
     text = normalised_time_text(raw)
-    a, b, y = (_int(_part(text, DMY_PATTERN, i)) for i in (1, 2, 3))
-    hh, mm = _int(_part(text, DMY_PATTERN, 4)), _int(_part(text, DMY_PATTERN, 5))
-    ss = _part(text, DMY_PATTERN, 7)
-    day_first = _stamp(y, b, a, hh, mm, ss)
-    month_first = _stamp(y, a, b, hh, mm, ss)
-    iy, im, idd = (_int(_part(text, YMD_PATTERN, i)) for i in (1, 2, 3))
-    ihh, imm = _int(_part(text, YMD_PATTERN, 4)), _int(_part(text, YMD_PATTERN, 5))
-    iss = _part(text, YMD_PATTERN, 7)
-    iso = _stamp(iy, im, idd, ihh, imm, iss)
-    return F.coalesce(day_first, month_first, iso)
+    return _assemble(_layout(text), _numbers(text))
+
+
+def with_reading_time(df: DataFrame, raw: str = "ts_raw", out: str = "ts") -> DataFrame:
+    """Add ``out``, the parsed reading time of column ``raw``, computing each part once."""
+    staged = (df.withColumn("_tt", normalised_time_text(F.col(raw)))
+              .withColumn("_tl", _layout(F.col("_tt")))
+              .withColumn("_tn", F.when(F.col("_tl").isNotNull(), _numbers(F.col("_tt")))))
+    return staged.withColumn(out, _assemble(F.col("_tl"), F.col("_tn"))).drop("_tt", "_tl", "_tn")
 
 
 def nan_to_null(c: Column) -> Column:

@@ -173,18 +173,25 @@ def gap_fill(df: DataFrame, limit: int = 3, part_keys=SESSION_KEYS) -> DataFrame
 
 def cleaning_stages(ordered: DataFrame, cfg: CleaningConfig = CleaningConfig(),
                     keys=SESSION_KEYS, quartiles: DataFrame | None = None,
-                    through: str = "fill") -> DataFrame:
+                    through: str = "fill", typed: DataFrame | None = None) -> DataFrame:
     """All cleaning steps on ordered readings, one row per reading, with every flag.
 
     ``through`` stops after ``"spike"`` or runs the gap fill too (``"fill"``).  Rows
-    are not dropped here; see :func:`clean_readings`.
+    are not dropped here; see :func:`clean_readings`.  Quartiles need no order, so
+    when the unordered ``typed`` readings are given they are computed from those, in
+    a branch that does not wait for the ordering shuffle.
     """
     hard = hard_limit_mask(ordered, cfg.limits)
     if quartiles is None:
-        quartiles = session_quartiles(hard, keys, cfg.exact_quartiles)
-    chunked = add_chunks(hard, cfg.chunk_rows, cfg.halo_rows)
-    per_chunk = quartiles_per_chunk(quartiles, cfg.chunk_rows, keys)
+        quartiles = session_quartiles(hard_limit_mask(typed, cfg.limits) if typed is not None else hard,
+                                      keys, cfg.exact_quartiles)
     part = (*keys, "_chunk")
+    # Cluster by (session, chunk) explicitly: a partitioning by session alone would
+    # also satisfy the windows and would put a long session into one task.
+    chunked = add_chunks(hard, cfg.chunk_rows, cfg.halo_rows).repartition(*part)
+    # Build the join's hash table from the small quartile side, so the readings keep
+    # their (session, chunk) partitioning for the windows below.
+    per_chunk = quartiles_per_chunk(quartiles, cfg.chunk_rows, keys).hint("shuffle_hash")
     out = iqr_outlier_mask(chunked, per_chunk, cfg.iqr_fence, join_keys=part)
     out = neighbour_spike_mask(out, cfg, part)
     if through == "fill":
@@ -198,9 +205,9 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 
 
 def clean_readings(ordered: DataFrame, cfg: CleaningConfig = CleaningConfig(),
-                   keys=SESSION_KEYS) -> DataFrame:
+                   keys=SESSION_KEYS, typed: DataFrame | None = None) -> DataFrame:
     """Cleaned readings: every step with its defaults, then incomplete rows dropped."""
-    return drop_incomplete(cleaning_stages(ordered, cfg, keys)).select(*CLEAN_COLUMNS)
+    return drop_incomplete(cleaning_stages(ordered, cfg, keys, typed=typed)).select(*CLEAN_COLUMNS)
 
 
 def removal_counts(stages: DataFrame, keys=SESSION_KEYS) -> DataFrame:

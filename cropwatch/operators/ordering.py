@@ -27,7 +27,9 @@ def _buckets(readings: DataFrame) -> DataFrame:
     ts = F.col("ts")
     return (readings
             .withColumn("_bday", F.coalesce(F.unix_date(F.to_date(ts)), F.lit(NULL_DAY)))
-            .withColumn("_bfile", F.when(ts.isNull(), F.col("source_file")).otherwise(F.lit(""))))
+            # Both bucket keys are non-nullable, so the join below infers no
+            # IS NOT NULL filter that would re-evaluate the time parse at the scan.
+            .withColumn("_bfile", F.coalesce(F.when(ts.isNull(), F.col("source_file")), F.lit(""))))
 
 
 def bucket_offsets(bucketed: DataFrame, keys=SESSION_KEYS) -> DataFrame:
@@ -44,7 +46,9 @@ def order_readings(typed: DataFrame, keys=SESSION_KEYS) -> DataFrame:
     The result does not depend on partitioning or input order: copies of a line are
     identical, so which copy takes which position does not change the rows.
     """
-    bucketed = _buckets(typed)
+    # One shuffle by bucket serves both the bucket counts and the numbering window:
+    # the two branches share the same exchange, so the scan and time parse run once.
+    bucketed = _buckets(typed).repartition(*keys, "_bday", "_bfile")
     offsets = bucket_offsets(bucketed, keys).select(*keys, "_bday", "_bfile", "_boff")
     w = (Window.partitionBy(*keys, "_bday", "_bfile")
          .orderBy(F.col("ts").asc_nulls_last(), "source_file", "seq"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropwatch.config import CHANNELS, DEFAULT_LIMITS
-from cropwatch.functions.timeparse import nan_to_null, parse_reading_time
+from cropwatch.functions.timeparse import nan_to_null, with_reading_time
 
 SESSION_KEYS = ("store", "session")
 LINE_KEYS = ("source_file", "seq")
@@ -28,9 +28,8 @@ def type_readings(raw: DataFrame) -> DataFrame:
     Every line is kept, repeated and unparseable ones included; out-of-range values
     stay for the cleaning chain to judge.
     """
-    return raw.select(
-        "store", "session", "source_file", "seq",
-        parse_reading_time(F.col("ts_raw")).alias("ts"),
+    return with_reading_time(raw).select(
+        "store", "session", "source_file", "seq", "ts",
         *[nan_to_null(F.col(c)).alias(c) for c in CHANNELS],
         F.col("received_at").cast("timestamp_ntz").alias("received_at"),
     )
@@ -73,8 +72,8 @@ def reading_quality_report(raw: DataFrame,
     one task.
     """
     limits = limits or DEFAULT_LIMITS
-    ts = parse_reading_time(F.col("ts_raw"))
-    per_line = raw.groupBy(*SESSION_KEYS, *LINE_KEYS).agg(
+    ts = F.col("ts")
+    per_line = with_reading_time(raw).groupBy(*SESSION_KEYS, *LINE_KEYS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_if(ts.isNull()).alias("bad_ts"),
         *[F.count_if(F.col(c).isNull() | F.isnan(F.col(c))).alias(f"missing_{c}") for c in CHANNELS],
@@ -97,9 +96,8 @@ def distinct_lines(typed: DataFrame) -> DataFrame:
 
 def late_arrivals_report(raw: DataFrame, allowance_seconds: float = 3600.0) -> DataFrame:
     """Per session, how late lines reach the store compared with their reading time."""
-    lines = distinct_lines(raw.select(
-        *SESSION_KEYS, *LINE_KEYS, parse_reading_time(F.col("ts_raw")).alias("ts"),
-        F.col("received_at").cast("timestamp_ntz").alias("received_at"),
+    lines = distinct_lines(with_reading_time(raw).select(
+        *SESSION_KEYS, *LINE_KEYS, "ts", F.col("received_at").cast("timestamp_ntz").alias("received_at"),
     )).where(F.col("ts").isNotNull())
     lateness = (F.unix_micros(F.col("received_at").cast("timestamp"))
                 - F.unix_micros(F.col("ts").cast("timestamp"))) / F.lit(1e6)
@@ -119,8 +117,7 @@ def store_activity_summary(profiles: DataFrame, raw: DataFrame) -> DataFrame:
     de-duplication is a shuffle on ``(source_file, seq)``, which spreads a hot session
     over many tasks; the per-store aggregate that follows is pre-aggregated.
     """
-    lines = (raw.select("store", "session", *LINE_KEYS,
-                        parse_reading_time(F.col("ts_raw")).alias("ts"))
+    lines = (with_reading_time(raw).select("store", "session", *LINE_KEYS, "ts")
              .dropDuplicates(["store", *LINE_KEYS]))
     per_session = lines.groupBy("store", "session").agg(
         F.count(F.lit(1)).alias("readings"), F.min("ts").alias("first_ts"),
