@@ -235,12 +235,12 @@ READING_QUALITY_REPORT_SQL = f"""
 SELECT store, session, count(*) AS rows,
   count(*) - count(DISTINCT (source_file, seq)) AS repeated_rows,
   count_if({PARSED_TS} IS NULL) AS bad_ts,
-  count_if(temp IS NULL OR isnan(temp)) AS missing_temp,
-  count_if(hum IS NULL OR isnan(hum)) AS missing_hum,
-  count_if(gas IS NULL OR isnan(gas)) AS missing_gas,
-  count_if(NOT isnan(temp) AND (temp < 0 OR temp > 50)) AS out_of_range_temp,
-  count_if(NOT isnan(hum) AND (hum < 0 OR hum > 100)) AS out_of_range_hum,
-  count_if(NOT isnan(gas) AND (gas < 0 OR gas > 999)) AS out_of_range_gas
+  count_if(temp IS NULL OR (NOT isfinite(temp) AND NOT isinf(temp))) AS missing_temp,
+  count_if(hum IS NULL OR (NOT isfinite(hum) AND NOT isinf(hum))) AS missing_hum,
+  count_if(gas IS NULL OR (NOT isfinite(gas) AND NOT isinf(gas))) AS missing_gas,
+  count_if(NOT (NOT isfinite(temp) AND NOT isinf(temp)) AND (temp < 0 OR temp > 50)) AS out_of_range_temp,
+  count_if(NOT (NOT isfinite(hum) AND NOT isinf(hum)) AND (hum < 0 OR hum > 100)) AS out_of_range_hum,
+  count_if(NOT (NOT isfinite(gas) AND NOT isinf(gas)) AND (gas < 0 OR gas > 999)) AS out_of_range_gas
 FROM sensor_readings GROUP BY store, session"""
 
 

@@ -25,9 +25,9 @@ PARSED_TS = (f"try_strptime(replace(trim(ts_raw), '/', '-'), [{', '.join(TIME_FO
 
 TYPED = f"""typed AS (
   SELECT store, session, source_file, seq, {PARSED_TS} AS ts,
-    CASE WHEN isnan(temp) THEN NULL ELSE temp END AS temp,
-    CASE WHEN isnan(hum) THEN NULL ELSE hum END AS hum,
-    CASE WHEN isnan(gas) THEN NULL ELSE gas END AS gas,
+    CASE WHEN (NOT isfinite(temp) AND NOT isinf(temp)) THEN NULL ELSE temp END AS temp,
+    CASE WHEN (NOT isfinite(hum) AND NOT isinf(hum)) THEN NULL ELSE hum END AS hum,
+    CASE WHEN (NOT isfinite(gas) AND NOT isinf(gas)) THEN NULL ELSE gas END AS gas,
     received_at
   FROM sensor_readings)"""
 
