@@ -11,9 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 
+def package_root() -> str:
+    """The folder holding the ``cropwatch`` package."""
+    return os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
+def export_package_path() -> None:
+    """Let local Python workers import this package (clusters ship it with --py-files)."""
+    root = package_root()
+    parts = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in parts:
+        os.environ["PYTHONPATH"] = os.pathsep.join([root, *parts])
+
+
 def build_session(app_name: str = "cropwatch", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC, adaptive execution, no UI."""
+    export_package_path()
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
