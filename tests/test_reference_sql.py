@@ -1,0 +1,40 @@
+"""Each job against its reference SQL, run in DuckDB over the same tables."""
+
+import os
+
+import pytest
+
+from cropwatch.plans import design, evaluation, forecast, readings, store
+from tests.compare import diff
+
+MODULES = (readings, forecast, evaluation, store, design)
+
+
+def _pairs():
+    out = []
+    for mod in MODULES:
+        for name in dir(mod):
+            if name.endswith("_job"):
+                base = name[: -len("_job")]
+                sql = getattr(mod, f"{base.upper()}_SQL", None)
+                if sql is not None:
+                    out.append(pytest.param(getattr(mod, name), sql, id=base))
+    return out
+
+
+@pytest.mark.parametrize("job,sql", _pairs())
+def test_job_matches_reference_sql_on_dirty_tables(spark, data_root, job, sql):
+    data_dir = os.path.join(data_root, "odd")
+    missing, extra = diff(job(spark, data_dir), sql, data_dir)
+    assert not missing and not extra, (list(missing)[:3], list(extra)[:3])
+
+
+@pytest.mark.parametrize("job,sql", [
+    pytest.param(forecast.spoilage_forecast_job, forecast.SPOILAGE_FORECAST_SQL, id="spoilage_forecast"),
+    pytest.param(evaluation.evaluate_stores_job, evaluation.EVALUATE_STORES_SQL, id="evaluate_stores"),
+    pytest.param(design.rank_observed_designs_job, design.RANK_OBSERVED_DESIGNS_SQL, id="rank_observed_designs"),
+])
+def test_headline_jobs_match_reference_sql(spark, data_root, job, sql):
+    data_dir = os.path.join(data_root, "sf0.001")
+    missing, extra = diff(job(spark, data_dir), sql, data_dir)
+    assert not missing and not extra, (list(missing)[:3], list(extra)[:3])
