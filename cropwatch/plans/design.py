@@ -13,7 +13,7 @@ from cropwatch.config import DESIGN_INPUTS, DESIGN_OUTPUTS, DesignConfig
 from cropwatch.functions.risk import fit_grade
 from cropwatch.operators import design as ops
 from cropwatch.operators import surrogate as gp
-from cropwatch.runtime import round_doubles, work_dir
+from cropwatch.runtime import materialize, round_doubles, work_dir
 from cropwatch.sources.tables import load_table
 
 INPUTS = ", ".join(DESIGN_INPUTS)
@@ -205,12 +205,12 @@ def design_search(spark: SparkSession, data_dir: str, cfg: DesignConfig = Design
     designs, settings = _valid_designs(spark, data_dir)
     bounds, objectives = ops.study_bounds(settings), ops.study_objectives(settings)
     designs_n = _normalised(designs, bounds)
-    models = gp.fit_surrogates(designs_n, cfg).checkpoint()
+    models = materialize(gp.fit_surrogates(designs_n, cfg))
     with_models = models.where(F.col("status") == "ok").groupBy("study").agg(F.count(F.lit(1)).alias("_m")) \
         .where(F.col("_m") == len(DESIGN_OUTPUTS)).select("study")
     cands = ops.latin_hypercube(with_models, bounds, cfg.n_candidates, cfg.seed)
     predicted = gp.predict_surrogates(_normalised(cands, bounds), models, "candidate_id", cfg)
-    scored = ops.scaled_objectives(predicted, objectives, {y: f"{y}_mean" for y in DESIGN_OUTPUTS}).checkpoint()
+    scored = materialize(ops.scaled_objectives(predicted, objectives, {y: f"{y}_mean" for y in DESIGN_OUTPUTS}))
     keep = ["candidate_id", *DESIGN_INPUTS, *[f"{y}_{s}" for y in DESIGN_OUTPUTS for s in ("mean", "std")], "score"]
     best = ops.best_candidate(scored, keep)
     return SearchTables(designs, designs_n, bounds, objectives, models, predicted, scored, best)

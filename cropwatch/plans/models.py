@@ -18,7 +18,7 @@ from cropwatch.operators import cleaning, daily as daily_ops, ensembles, metrics
 from cropwatch.operators import trees as T
 from cropwatch.operators.ordering import order_readings
 from cropwatch.plans.readings import daily_frame, typed_readings
-from cropwatch.runtime import round_doubles, work_dir
+from cropwatch.runtime import materialize, round_doubles, spread, work_dir
 from cropwatch.sources.results_store import ResultStore, new_run_id
 
 SESSION_KEYS = ("store", "session")
@@ -63,7 +63,7 @@ def ensemble_parts(features: DataFrame, forest: ForestConfig = ForestConfig(),
 
 def loo_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and leave-one-out predictions of both ensembles for every eligible session."""
-    parts = ensemble_parts(eligible_features(spark, data_dir)).checkpoint()
+    parts = materialize(ensemble_parts(eligible_features(spark, data_dir)))
     return round_doubles(ensembles.predictions_from_parts(parts))
 
 
@@ -101,7 +101,7 @@ def kfold_predictions(features: DataFrame, k: int = 5, scheme: str = "contiguous
             else F.pmod(F.xxhash64(F.col("day_index")), F.lit(k))).cast("int")
     tagged = features.withColumn("_own", fold)
     plan = tagged.select(*SESSION_KEYS, F.col("_own").alias("_fold")).distinct()
-    rows = tagged.join(plan, list(SESSION_KEYS))
+    rows = spread(tagged.join(plan, list(SESSION_KEYS)), *SESSION_KEYS, "_fold")
 
     def run(key, pdf):
         pdf = pdf.sort_values("day_index")
@@ -158,7 +158,7 @@ def pooled_gas_model_job(spark: SparkSession, data_dir: str, forest: ForestConfi
     from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
     feats = daily_ops.daily_features(daily_frame(spark, data_dir))
-    data = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features").transform(feats).checkpoint()
+    data = materialize(VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features").transform(feats))
     rf = RandomForestRegressor(labelCol="label", numTrees=forest.n_trees, featureSubsetStrategy="all",
                                maxDepth=30, seed=forest.seed, predictionCol="rf_hat")
     gb = GBTRegressor(labelCol="label", maxIter=boosting.n_stages, stepSize=boosting.learning_rate,
@@ -189,13 +189,13 @@ def forecast_sessions(store: ResultStore, typed: DataFrame, forecast: ForecastCo
         clean = cleaning.drop_incomplete(stages).select(*cleaning.CLEAN_COLUMNS)
         store.append("clean_readings", clean, run_id)
         store.append("removal_counts", cleaning.removal_counts(stages), run_id)
-        daily = daily_ops.daily_means(clean).checkpoint()
+        daily = materialize(daily_ops.daily_means(clean))
     finally:
         stages.unpersist()
     feats = daily_ops.daily_features(daily)
     eligible = daily_ops.ml_eligible_sessions(feats, forecast.min_rows)
     trained = feats.join(eligible.where("eligible").select(*SESSION_KEYS), list(SESSION_KEYS), "left_semi")
-    parts = ensemble_parts(trained, forest, boosting).checkpoint()
+    parts = materialize(ensemble_parts(trained, forest, boosting))
     preds = ensembles.predictions_from_parts(parts)
     trend = trend_ops.gas_trend_fit(daily)
     crossings = trend_ops.forecast_crossings(trend, forecast)

@@ -72,6 +72,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/cropwatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def spread(df: DataFrame, *keys: str, per_core: int = 2) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` into a fixed number of partitions.
+
+    Used before CPU-heavy grouped Python work whose input is small in bytes: adaptive
+    execution would otherwise merge those shuffle partitions by size into a handful
+    of tasks.  A repartition with an explicit count is not merged, and a following
+    ``groupBy`` on the same keys reuses it.
+    """
+    n = max(1, df.sparkSession.sparkContext.defaultParallelism * per_core)
+    return df.repartition(n, *keys)
+
+
 def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
