@@ -140,35 +140,37 @@ def neighbour_spike_mask(df: DataFrame, cfg: CleaningConfig = CleaningConfig(),
     The deviation is the sample standard deviation of the non-null values from
     ``spike_before`` rows before to ``spike_after`` rows after, defined with at least
     ``spike_min_values`` of them.  All flags are computed from the values before the
-    step.
+    step.  Every window value is computed once, in one projection, and the flags are
+    plain expressions over those columns.
     """
     w = _frame(part_keys)
     frame = w.rowsBetween(-cfg.spike_before, cfg.spike_after)
-    flagged = df
+    windows = []
     for c in CHANNELS:
-        v = F.col(c)
-        prev, nxt = F.lag(v, 1).over(w), F.lead(v, 1).over(w)
-        s = F.when(F.count(v).over(frame) >= cfg.spike_min_values, F.stddev_samp(v).over(frame))
-        m = F.lit(cfg.spike_multiplier)
-        flag = F.coalesce(
-            v.isNotNull() & prev.isNotNull() & nxt.isNotNull() & s.isNotNull()
-            & (F.abs(v - prev) > m * s) & (F.abs(v - nxt) > m * s),
-            F.lit(False))
-        flagged = flagged.withColumn(f"spike_{c}", flag)
+        windows += [F.lag(c, 1).over(w).alias(f"_p_{c}"), F.lead(c, 1).over(w).alias(f"_q_{c}"),
+                    F.count(c).over(frame).alias(f"_n_{c}"), F.stddev_samp(c).over(frame).alias(f"_s_{c}")]
+    staged = df.select("*", *windows)
+    m = F.lit(cfg.spike_multiplier)
+    flags = []
     for c in CHANNELS:
-        flagged = flagged.withColumn(c, F.when(~F.col(f"spike_{c}"), F.col(c)))
-    return flagged
+        v, prev, nxt = F.col(c), F.col(f"_p_{c}"), F.col(f"_q_{c}")
+        s = F.when(F.col(f"_n_{c}") >= cfg.spike_min_values, F.col(f"_s_{c}"))
+        flag = F.coalesce(v.isNotNull() & prev.isNotNull() & nxt.isNotNull() & s.isNotNull()
+                          & (F.abs(v - prev) > m * s) & (F.abs(v - nxt) > m * s), F.lit(False))
+        flags.append(flag.alias(f"spike_{c}"))
+    flagged = staged.select("*", *flags).drop(*[f"_{k}_{c}" for c in CHANNELS for k in "pqns"])
+    return flagged.select(*[F.when(~F.col(f"spike_{col}"), F.col(col)).alias(col) if col in CHANNELS
+                            else F.col(col) for col in flagged.columns])
 
 
 def gap_fill(df: DataFrame, limit: int = 3, part_keys=SESSION_KEYS) -> DataFrame:
     """Forward fill up to ``limit`` rows, then backward fill the rest up to ``limit`` rows."""
     w = _frame(part_keys)
-    out = df
-    for c in CHANNELS:
-        out = out.withColumn(c, F.last(c, ignorenulls=True).over(w.rowsBetween(-limit, 0)))
-    for c in CHANNELS:
-        out = out.withColumn(c, F.first(c, ignorenulls=True).over(w.rowsBetween(0, limit)))
-    return out
+    others = [c for c in df.columns if c not in CHANNELS]
+    forward = df.select(*others, *[F.last(c, ignorenulls=True).over(w.rowsBetween(-limit, 0)).alias(c)
+                                   for c in CHANNELS])
+    return forward.select(*others, *[F.first(c, ignorenulls=True).over(w.rowsBetween(0, limit)).alias(c)
+                                     for c in CHANNELS])
 
 
 def cleaning_stages(ordered: DataFrame, cfg: CleaningConfig = CleaningConfig(),
@@ -188,7 +190,10 @@ def cleaning_stages(ordered: DataFrame, cfg: CleaningConfig = CleaningConfig(),
     part = (*keys, "_chunk")
     # Cluster by (session, chunk) explicitly: a partitioning by session alone would
     # also satisfy the windows and would put a long session into one task.
-    chunked = add_chunks(hard, cfg.chunk_rows, cfg.halo_rows).repartition(*part)
+    # The count is given so adaptive execution does not merge these CPU-heavy window
+    # partitions by size; spark.sql.shuffle.partitions is sized for the cluster's data.
+    n_parts = int(ordered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunked = add_chunks(hard, cfg.chunk_rows, cfg.halo_rows).repartition(n_parts, *part)
     # Build the join's hash table from the small quartile side, so the readings keep
     # their (session, chunk) partitioning for the windows below.
     per_chunk = quartiles_per_chunk(quartiles, cfg.chunk_rows, keys).hint("shuffle_hash")

@@ -57,8 +57,8 @@ def ingest_design_runs_job(spark: SparkSession, data_dir: str, out_path: str | N
     """Keep complete distinct designs and quarantine the rest; write both tables."""
     out_path = out_path or work_dir(spark, "designs")
     good, bad = ops.split_designs(load_table(spark, data_dir, "design_runs"))
-    good.write.mode("overwrite").parquet(f"{out_path}/designs")
-    bad.write.mode("overwrite").parquet(f"{out_path}/quarantine")
+    good.write.mode("errorifexists").parquet(f"{out_path}/designs")
+    bad.write.mode("errorifexists").parquet(f"{out_path}/quarantine")
     return round_doubles(spark.read.schema(good.schema).parquet(f"{out_path}/designs"))
 
 
@@ -71,7 +71,7 @@ def validate_study_settings_job(spark: SparkSession, data_dir: str, out_path: st
     """Per study, whether the design search can use its bounds and weights; writes rejects."""
     out_path = out_path or work_dir(spark, "study_validity")
     v = ops.validate_study_settings(_settings(spark, data_dir), tolerance)
-    v.where(~F.col("valid")).write.mode("overwrite").parquet(f"{out_path}/rejected")
+    v.where(~F.col("valid")).write.mode("errorifexists").parquet(f"{out_path}/rejected")
     return round_doubles(v)
 
 
@@ -347,7 +347,7 @@ def export_optimum(search: SearchTables, settings: DataFrame, out_path: str) ->
                .join(perf.groupBy("study").agg(F.count_if(F.col("status") == "Verify").alias("outputs_to_verify")),
                      "study", "left"))
     for name, df in (("parameters", params), ("performance", perf), ("summary", summary)):
-        df.write.mode("overwrite").option("header", True).csv(f"{out_path}/{name}")
+        df.write.mode("errorifexists").option("header", True).csv(f"{out_path}/{name}")
     return summary
 
 

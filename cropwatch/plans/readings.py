@@ -52,7 +52,7 @@ def ingest_sensor_readings_job(spark: SparkSession, data_dir: str, out_path: str
     sensor.write_typed_readings(typed, f"{out_path}/readings")
     written = spark.read.schema(typed.schema).parquet(f"{out_path}/readings")
     (sensor.unparsed_time_counts(written).coalesce(1)
-     .write.mode("overwrite").parquet(f"{out_path}/_unparsed"))
+     .write.mode("errorifexists").parquet(f"{out_path}/_unparsed"))
     return round_doubles(written.select(*sensor.TYPED_COLUMNS))
 
 
@@ -140,9 +140,9 @@ def clean_readings_job(spark: SparkSession, data_dir: str, out_path: str | None
     stages = cleaning.cleaning_stages(ordered_readings(spark, data_dir), cfg).persist()
     try:
         clean = cleaning.drop_incomplete(stages).select(*cleaning.CLEAN_COLUMNS)
-        (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (clean.write.mode("errorifexists")
          .partitionBy(*SESSION_KEYS).parquet(f"{out_path}/clean"))
-        cleaning.removal_counts(stages).write.mode("overwrite").parquet(f"{out_path}/removal_counts")
+        cleaning.removal_counts(stages).write.mode("errorifexists").parquet(f"{out_path}/removal_counts")
     finally:
         stages.unpersist()
     written = spark.read.schema(clean.schema).parquet(f"{out_path}/clean")

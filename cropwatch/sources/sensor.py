@@ -35,16 +35,16 @@ def type_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_typed_readings(typed: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_typed_readings(typed: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write typed readings as Parquet partitioned by store and session.
 
     The data is clustered by the partition columns first so each task writes few
-    files; with dynamic partition overwrite only the sessions present are replaced.
+    files, sorted by line so Parquet statistics can skip row groups by file.  The
+    default refuses to write over an existing folder; ``append`` adds to one.
     """
     (typed.repartition(*SESSION_KEYS)
      .sortWithinPartitions(*SESSION_KEYS, *LINE_KEYS)
      .write.mode(mode)
-     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*SESSION_KEYS)
      .parquet(path))
 

@@ -17,6 +17,7 @@ def _values(df, col="gas"):
 
 
 def test_time_layouts_day_first_then_month_first(spark):
+    # Made-up reading times, including deliberately broken ones.
     texts = ["07-04-2025 09:30", "04-25-2025 09:30", "31-02-2025 09:30", " 2026-03-05 10:00:00 ",
              "09/12/2026 16:54:51", "NaT", "unknown", "", None, "12-13-2026 25:00"]
     df = spark.createDataFrame([(t,) for t in texts], "ts_raw string")
