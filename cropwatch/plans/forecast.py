@@ -152,7 +152,7 @@ def run_forecast_batch(store: ResultStore, typed: DataFrame, cfg: ForecastConfig
     stages = cleaning.cleaning_stages(order_readings(typed), cleaning_cfg).persist()
     try:
         clean = cleaning.drop_incomplete(stages).select(*cleaning.CLEAN_COLUMNS)
-        store.append("clean_readings", clean, run_id)
+        store.append("clean_readings", clean, run_id, cluster=False)
         store.append("removal_counts", cleaning.removal_counts(stages), run_id)
         daily = daily_ops.daily_means(clean).persist()
         try:

@@ -187,7 +187,7 @@ def forecast_sessions(store: ResultStore, typed: DataFrame, forecast: ForecastCo
     stages = cleaning.cleaning_stages(order_readings(typed), cleaning_cfg, typed=typed).persist()
     try:
         clean = cleaning.drop_incomplete(stages).select(*cleaning.CLEAN_COLUMNS)
-        store.append("clean_readings", clean, run_id)
+        store.append("clean_readings", clean, run_id, cluster=False)
         store.append("removal_counts", cleaning.removal_counts(stages), run_id)
         daily = materialize(daily_ops.daily_means(clean))
     finally:

@@ -38,11 +38,12 @@ def type_readings(raw: DataFrame) -> DataFrame:
 def write_typed_readings(typed: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write typed readings as Parquet partitioned by store and session.
 
-    The data is clustered by the partition columns first so each task writes few
-    files, sorted by line so Parquet statistics can skip row groups by file.  The
-    default refuses to write over an existing folder; ``append`` adds to one.
+    The data is clustered by session, file and blocks of a million lines, so each
+    task writes few files and no task writes a whole long session; rows are sorted
+    by line so Parquet statistics can skip row groups by file.  The default refuses
+    to write over an existing folder; ``append`` adds to one.
     """
-    (typed.repartition(*SESSION_KEYS)
+    (typed.repartition(*SESSION_KEYS, "source_file", F.floor(F.col("seq") / F.lit(1_000_000)))
      .sortWithinPartitions(*SESSION_KEYS, *LINE_KEYS)
      .write.mode(mode)
      .partitionBy(*SESSION_KEYS)
