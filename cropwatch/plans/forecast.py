@@ -307,3 +307,16 @@ def resume_forecast_after_stop_job(spark: SparkSession, data_dir: str, out_path:
 
 
 RESUME_FORECAST_AFTER_STOP_SQL = SPOILAGE_FORECAST_SQL
+
+
+def trend_fit_residuals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each session's observed daily gas lies from its fitted exponential trend."""
+    daily = daily_frame(spark, data_dir)
+    return round_doubles(trend_ops.trend_residuals(daily, trend_ops.gas_trend_fit(daily)))
+
+
+TREND_FIT_RESIDUALS_SQL = with_ctes(*TREND_CHAIN) + """
+SELECT d.store, d.session, d.date, d.day_index, round(d.avg_gas, 6) AS avg_gas,
+  round(CASE WHEN t.b IS NOT NULL THEN t.g0 * exp(t.b * d.day_index) END, 6) AS fitted_gas,
+  round(d.avg_gas - CASE WHEN t.b IS NOT NULL THEN t.g0 * exp(t.b * d.day_index) END, 6) AS residual
+FROM daily d LEFT JOIN trend t ON t.store = d.store AND t.session = d.session"""

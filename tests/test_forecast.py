@@ -102,3 +102,24 @@ def test_risk_classes(spark):
     got = [r["label"] for r in daily.daily_risk_classes(d).orderBy("day_index").collect()]
     assert got == ["Safe", "Warning", "Critical"]
     assert d.where(F.col("avg_gas") > 0).count() == 3
+
+
+def test_stopped_forecast_resumes_without_gaps_or_repeats(spark, data_root, scratch):
+    import os
+
+    from cropwatch.plans import forecast as jobs
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    done = []
+    first = jobs.resume_forecast_after_stop_job(spark, data_dir, out_path=f"{scratch}/store", batches=3,
+                                                stop_after=1, on_batch=done.append)
+    assert len(done) == 1
+    partial = {(r["store"], r["session"]) for r in first.collect()}
+    final = jobs.resume_forecast_after_stop_job(spark, data_dir, out_path=f"{scratch}/store", batches=3,
+                                                on_batch=done.append)
+    rows = [tuple(r) for r in final.collect()]
+    expected = [tuple(r) for r in jobs.round_doubles(jobs.spoilage_forecast_frame(spark, data_dir)).collect()]
+    assert sorted(rows, key=str) == sorted(expected, key=str)
+    assert len(rows) == len(set((r[0], r[1], r[2]) for r in rows))
+    assert partial < {(r[0], r[1]) for r in rows}
+    assert done[0] not in done[1:]
