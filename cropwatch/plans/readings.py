@@ -31,7 +31,15 @@ def ordered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_readings_frame(spark: SparkSession, data_dir: str,
                          cfg: CleaningConfig = CleaningConfig()) -> DataFrame:
-    return cleaning.clean_readings(ordered_readings(spark, data_dir), cfg)
+    typed = typed_readings(spark, data_dir)
+    return cleaning.clean_readings(order_readings(typed), cfg, typed=typed)
+
+
+def cleaning_stages_frame(spark: SparkSession, data_dir: str, cfg: CleaningConfig = CleaningConfig(),
+                          through: str = "fill") -> DataFrame:
+    """Every cleaning step with its flags; quartiles come from the unordered rows."""
+    typed = typed_readings(spark, data_dir)
+    return cleaning.cleaning_stages(order_readings(typed), cfg, through=through, typed=typed)
 
 
 def daily_frame(spark: SparkSession, data_dir: str, cfg: CleaningConfig = CleaningConfig()) -> DataFrame:
@@ -106,7 +114,7 @@ SELECT store, session, pos, ts, round(temp, 6) AS temp, round(hum, 6) AS hum, ro
 def neighbour_spike_mask_job(spark: SparkSession, data_dir: str,
                              cfg: CleaningConfig = CleaningConfig()) -> DataFrame:
     """Fenced readings with single-row spikes nulled and the spike flags."""
-    out = cleaning.cleaning_stages(ordered_readings(spark, data_dir), cfg, through="spike")
+    out = cleaning_stages_frame(spark, data_dir, cfg, through="spike")
     return round_doubles(out.select("store", "session", "pos", "ts", "temp", "hum", "gas",
                                     "spike_temp", "spike_hum", "spike_gas"))
 
@@ -119,7 +127,7 @@ SELECT store, session, pos, ts, round(temp, 6) AS temp, round(hum, 6) AS hum, ro
 def gap_fill_readings_job(spark: SparkSession, data_dir: str,
                           cfg: CleaningConfig = CleaningConfig()) -> DataFrame:
     """Masked readings with short gaps filled from the nearest rows, nothing dropped."""
-    out = cleaning.cleaning_stages(ordered_readings(spark, data_dir), cfg, through="fill")
+    out = cleaning_stages_frame(spark, data_dir, cfg, through="fill")
     return round_doubles(out.select("store", "session", "pos", "ts", "temp", "hum", "gas"))
 
 
@@ -137,7 +145,7 @@ def clean_readings_job(spark: SparkSession, data_dir: str, out_path: str | None
     returned frame reads the written cleaned table.
     """
     out_path = out_path or work_dir(spark, "clean_readings")
-    stages = cleaning.cleaning_stages(ordered_readings(spark, data_dir), cfg).persist()
+    stages = cleaning_stages_frame(spark, data_dir, cfg).persist()
     try:
         clean = cleaning.drop_incomplete(stages).select(*cleaning.CLEAN_COLUMNS)
         (clean.write.mode("errorifexists")
@@ -157,8 +165,7 @@ SELECT store, session, pos, source_file, seq, ts, round(temp, 6) AS temp, round(
 def removal_counts_job(spark: SparkSession, data_dir: str,
                        cfg: CleaningConfig = CleaningConfig()) -> DataFrame:
     """Per session, channel and rule, the cells the cleaning chain removed."""
-    stages = cleaning.cleaning_stages(ordered_readings(spark, data_dir), cfg)
-    return cleaning.removal_counts(stages)
+    return cleaning.removal_counts(cleaning_stages_frame(spark, data_dir, cfg))
 
 
 REMOVAL_COUNTS_SQL = with_ctes(*CLEAN_CHAIN[:7]) + """
