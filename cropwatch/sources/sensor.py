@@ -100,8 +100,8 @@ def late_arrivals_report(raw: DataFrame, allowance_seconds: float = 3600.0) -> D
     lines = distinct_lines(with_reading_time(raw).select(
         *SESSION_KEYS, *LINE_KEYS, "ts", F.col("received_at").cast("timestamp_ntz").alias("received_at"),
     )).where(F.col("ts").isNotNull())
-    lateness = (F.unix_micros(F.col("received_at").cast("timestamp"))
-                - F.unix_micros(F.col("ts").cast("timestamp"))) / F.lit(1e6)
+    # Both times have no zone; the difference is taken without any zone conversion.
+    lateness = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at")) / F.lit(1e6)
     return (lines.withColumn("lateness_s", lateness)
             .groupBy(*SESSION_KEYS)
             .agg(F.count(F.lit(1)).alias("lines"),
