@@ -12,6 +12,11 @@ map-side pre-aggregated ``groupBy``; a running sum over that small table gives e
 bucket's first position; and positions inside a bucket come from a window over the
 bucket alone.  Buckets are bounded by the sensor's reading rate, not by the session
 length.
+
+The bucket counts read the input a second time, but only its key and time columns;
+the numbering itself needs one shuffle of the readings, by bucket.  Jobs that run
+often should start from the typed readings table written by the ingest job, so the
+time text is parsed once.
 """
 
 from __future__ import annotations
