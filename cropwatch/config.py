@@ -1,7 +1,6 @@
 """Default parameters of every job, as frozen dataclasses.
 
-The values are the defaults of the original desktop tools; every job takes its
-config as an argument so a caller can change any of them.
+Every job takes its config as an argument so a caller can change any of them.
 """
 
 from __future__ import annotations

@@ -98,7 +98,7 @@ SELECT store, session, day, CAST(first_date + day AS DATE) AS date, round(gas, 6
 
 
 def crossings_sql(fallback: bool = False, streak: int = 3) -> str:
-    """Reference SQL of the forecast crossing days, with or without the fallback."""
+    """SQL statement of the forecast crossing days, with or without the fallback."""
     run = f"""runs AS (
   SELECT c.store, c.session, l.level, l.threshold, c.day,
     sum(CASE WHEN c.gas >= l.threshold THEN 1 ELSE 0 END) OVER f AS ok, count(*) OVER f AS len,

@@ -1,4 +1,4 @@
-"""Reusable SQL pieces for the reference queries of the reading jobs.
+"""Reusable SQL pieces that state the results of the reading jobs.
 
 Each piece is one named common table expression over the input tables, written in
 the SQL dialect DuckDB accepts.  ``with_ctes`` joins them into one WITH clause.

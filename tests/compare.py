@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a reference SQL query run in DuckDB."""
+"""Helpers that compare a Spark result with an SQL statement of it run in DuckDB."""
 
 from __future__ import annotations
 

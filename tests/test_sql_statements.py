@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run in DuckDB over the same tables."""
+"""Each job against the SQL statement of its result, run in DuckDB over the same tables."""
 
 import os
 
@@ -23,7 +23,7 @@ def _pairs():
 
 
 @pytest.mark.parametrize("job,sql", _pairs())
-def test_job_matches_reference_sql_on_dirty_tables(spark, data_root, job, sql):
+def test_job_matches_its_sql_on_dirty_tables(spark, data_root, job, sql):
     data_dir = os.path.join(data_root, "odd")
     missing, extra = diff(job(spark, data_dir), sql, data_dir)
     assert not missing and not extra, (list(missing)[:3], list(extra)[:3])
@@ -34,7 +34,7 @@ def test_job_matches_reference_sql_on_dirty_tables(spark, data_root, job, sql):
     pytest.param(evaluation.evaluate_stores_job, evaluation.EVALUATE_STORES_SQL, id="evaluate_stores"),
     pytest.param(design.rank_observed_designs_job, design.RANK_OBSERVED_DESIGNS_SQL, id="rank_observed_designs"),
 ])
-def test_headline_jobs_match_reference_sql(spark, data_root, job, sql):
+def test_headline_jobs_match_their_sql(spark, data_root, job, sql):
     data_dir = os.path.join(data_root, "sf0.001")
     missing, extra = diff(job(spark, data_dir), sql, data_dir)
     assert not missing and not extra, (list(missing)[:3], list(extra)[:3])
