@@ -18,7 +18,7 @@ from cropwatch.operators import cleaning, daily as daily_ops, ensembles, metrics
 from cropwatch.operators import trees as T
 from cropwatch.operators.ordering import order_readings
 from cropwatch.plans.readings import daily_frame, typed_readings
-from cropwatch.runtime import materialize, round_doubles, spread, work_dir
+from cropwatch.runtime import materialize, round_doubles, ship_package, spread, work_dir
 from cropwatch.sources.results_store import ResultStore, new_run_id
 
 SESSION_KEYS = ("store", "session")
@@ -95,6 +95,8 @@ def kfold_predictions(features: DataFrame, k: int = 5, scheme: str = "contiguous
     """
     from pyspark.sql import Window
 
+    ship_package(features.sparkSession)
+
     pos = F.row_number().over(Window.partitionBy(*SESSION_KEYS).orderBy("day_index")) - 1
     n = F.count(F.lit(1)).over(Window.partitionBy(*SESSION_KEYS))
     fold = (F.floor(pos * F.lit(k) / n) if scheme == "contiguous"

@@ -24,6 +24,34 @@ def export_package_path() -> None:
         os.environ["PYTHONPATH"] = os.pathsep.join([root, *parts])
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers, once per application.
+
+    In local mode the package is zipped into a fresh folder and added with
+    ``addPyFile``, so grouped Python tasks work whatever the caller's working
+    directory.  On a cluster the package is shipped with ``--py-files``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED or not sc.master.startswith("local"):
+        return
+    import zipfile
+
+    root = package_root()
+    target = os.path.join(tempfile.mkdtemp(prefix="cropwatch-pkg-"), "cropwatch.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(os.path.join(root, "cropwatch")):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
+
+
 def build_session(app_name: str = "cropwatch", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC, adaptive execution, no UI."""
