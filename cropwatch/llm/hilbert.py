@@ -105,8 +105,8 @@ def with_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
 
 def shard_report(docs: DataFrame, shards: int = 8) -> DataFrame:
     """One row per document: its size and checksum, and where it lies in the shards."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return with_shards(docs.select("doc_id", "source", "lang", "text"), shards).select(
-        "doc_id", byte_size(F.col("text")).alias("size"), F.crc32(text).alias("text_crc32"),
-        F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+    facts = {"size": byte_size(F.col("text")), "text_crc32": F.crc32(F.coalesce("text", F.lit("")))}
+    rows = docs.select("doc_id", "source", "lang", "text").withColumns(facts)
+    return with_shards(rows, shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
