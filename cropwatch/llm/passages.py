@@ -147,7 +147,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """Byte ranges (id, part, start, end) that cover every repeated passage."""
     found = stored(phrases(docs), "phrases")
     forms = found.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") == F.max("whole")).alias("alike"))
-    found = stored(found.join(forms.where("n > 1"), "core").drop("n"), "repeated-cores")
+    forms = stored(forms.where("n > 1").drop("n"), "repeated-cores")     # a plain table, so a hot core's join is split
+    found = stored(found.join(forms, "core"), "repeated-phrases")
     several = (found.where(~F.col("alike")).groupBy("core", "whole")
                .agg(F.count("*").alias("n"), F.min(F.struct(*KEY, "first", "last", "trigger")).alias("one")))
     copies = several.where("n > 1").select("core", "whole")

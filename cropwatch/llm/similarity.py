@@ -2,6 +2,8 @@
 
 MinHash banding: band and row counts are chosen for a target recall, documents are shuffled
 on their band hashes, and texts that share a band are compared on their full n-gram sets.
+Each band is first compared with one of its texts at a time, which joins near copies to one
+group without a pair for each two of them; then the pairs between different groups follow.
 """
 
 from __future__ import annotations
@@ -23,18 +25,25 @@ from cropwatch.runtime import ship_package
 WORDS = 5
 SIMILAR = 0.8
 RECALL = 0.9999        # share of pairs at the threshold that must share a band
-HASHES = 128           # most hash functions to spend
+HASHES = 400           # most hash functions to spend
+SIGNATURE = 128        # hash functions whose smallest values are kept, one byte each
+ALIKE = 0.64           # share of equal signature bytes below which similarity 0.8 is ruled out (4.5 deviations)
+PIVOTS = 2             # rounds that compare a band with one of its texts, before all remaining pairs
+SMALL = 8              # texts of a band that is joined with itself
+BLOCK = 256            # texts of a block of a larger band
 CHUNK = 1 << 20        # bytes of text handled at once
 
 
 def choose_bands(similar: float, recall: float, hashes: int) -> tuple[int, int]:
     """Bands and rows a band: the most rows (fewest false candidates) that reach the recall."""
-    best = (hashes, 1)
-    for rows in range(1, hashes + 1):
-        bands = math.ceil(math.log(1 - recall) / math.log(1 - similar ** rows)) if similar < 1 else 1
-        if bands * rows <= hashes:
-            best = (bands, rows)
-    return best
+    rows = 1
+    while bands_needed(similar, recall, rows + 1) * (rows + 1) <= hashes:
+        rows += 1
+    return bands_needed(similar, recall, rows), rows
+
+
+def bands_needed(similar: float, recall: float, rows: int) -> int:
+    return math.ceil(math.log(1 - recall) / math.log1p(-(similar ** rows)))
 
 
 def word_grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
@@ -53,16 +62,19 @@ def word_grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return RollingHash(data).of(begin[first], end[first + np.repeat(size, grams) - 1]), at
 
 
-def band_hashes(texts: list[list[bytes]], bands: int, rows: int) -> np.ndarray:
-    """One hash for each text and band, from the smallest of ``rows`` permuted n-gram hashes."""
+def band_hashes(texts: list[list[bytes]], bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """One hash for each text and band, from the smallest of ``rows`` permuted n-gram hashes; signatures."""
     grams, at = word_grams(texts)
+    signature = np.zeros((len(texts), SIGNATURE), dtype=np.uint8)
     odd = np.random.default_rng(2).integers(1, 1 << 62, (bands, rows, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     out = np.zeros((len(texts), bands), dtype=np.uint64)
     for b in range(bands):
         for r in range(rows):
             least = np.minimum.reduceat(grams * odd[b, r, 0] + odd[b, r, 1], at)
             out[:, b] = mixed(out[:, b] * odd[b, r, 0] + least + np.uint64(b))
-    return out.view(np.int64)
+            if b * rows + r < SIGNATURE:
+                signature[:, b * rows + r] = mixed(least) >> np.uint64(56)
+    return out.view(np.int64), signature
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -77,11 +89,19 @@ def sketches(docs: DataFrame) -> DataFrame:
                 some = [i for i, w in enumerate(words) if w]
                 if some:
                     own = [words[i] for i in some]
+                    hashes, signatures = band_hashes(own, bands, rows)
                     yield batch.iloc[[a + i for i in some]][["id", "part"]].assign(
                         node=[hashlib.blake2b(b" ".join(w), digest_size=16).digest() for w in own],
-                        bands=list(band_hashes(own, bands, rows)))
+                        bands=list(hashes), signature=[x.tobytes() for x in signatures])
+
+    return docs.select("id", "part", "text").mapInPandas(
+        run, "id long, part int, node binary, bands array<long>, signature binary")
+
 
-    return docs.select("id", "part", "text").mapInPandas(run, "id long, part int, node binary, bands array<long>")
+def may_be_similar(left: pd.Series, right: pd.Series) -> pd.Series:
+    """Whether enough bytes of two signatures agree."""
+    a, b = (np.frombuffer(b"".join(x), dtype=np.uint8).reshape(-1, SIGNATURE) for x in (left, right))
+    return pd.Series((a == b).mean(axis=1) >= ALIKE)
 
 
 def gram_set(text: bytes) -> frozenset[bytes]:
@@ -94,35 +114,52 @@ def jaccard(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Serie
     """Similarity of the n-gram sets of two texts of single-spaced words."""
     of = lru_cache(maxsize=64)(gram_set)
     for left, right in batches:
-        yield pd.Series([len(of(a) & of(b)) / len(of(a) | of(b)) for a, b in zip(left, right)], dtype="float64")
+        both = ((of(a), of(b)) for a, b in zip(left, right))
+        yield pd.Series([(n := len(a & b)) / (len(a) + len(b) - n) for a, b in both], dtype="float64")
+
+
+def pivot_pairs(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Compare one text of each band, of its rarest group, with all others outside its group."""
+    of = members.join(labels, "node")
+    groups = of.groupBy("band", "label").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    pivots = groups.groupBy("band").agg(F.min(F.struct("n", "node", "label")).alias("pivot"))
+    both = of.join(pivots, "band").where(F.col("label") != F.col("pivot.label"))
+    pair = F.array_sort(F.array("node", "pivot.node"))
+    return both.select(pair[0].alias("node"), pair[1].alias("other")).distinct()
+
 
+def close_pairs(group: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of different groups whose signatures agree enough, among up to two blocks of a band."""
+    signs = np.frombuffer(b"".join(group["signature"]), dtype=np.uint8).reshape(-1, SIGNATURE)
+    nodes, labels = group["node"].tolist(), pd.factorize(group["label"])[0]
+    found = [(i, i + 1 + int(j)) for i in range(len(nodes) - 1) for j in np.flatnonzero(
+        (labels[i + 1:] != labels[i]) & ((signs[i + 1:] == signs[i]).mean(axis=1) >= ALIKE))]
+    pairs = [sorted((nodes[i], nodes[j])) for i, j in found]
+    return pd.DataFrame(pairs, columns=["node", "other"])
 
-def candidate_pairs(members: DataFrame, labels: DataFrame) -> tuple[DataFrame | None, DataFrame]:
-    """Pairs of texts to compare next, and the band members that remain after that.
 
-    Texts in one band that already belong together need no comparison.  When few other pairs
-    are left, at most four for each band member, they are all compared.  Before that, one text
-    of each band (of its rarest group) is compared with all others and then leaves the band,
-    so a band of thousands of near copies costs one pass over it, not a pair for each two.
+def remaining_pairs(members: DataFrame, labels: DataFrame, signatures: DataFrame) -> DataFrame:
+    """All other pairs that share a band and are not yet known to belong together.
+
+    Small bands are joined with themselves.  Members of larger ones are dealt to blocks of
+    about BLOCK texts, and tasks compare the signatures of two blocks at a time.
     """
     of = members.join(labels, "node")
-    groups = of.groupBy("band", "label").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-    size = F.sum("n").cast("double")
-    bands = stored(groups.groupBy("band").agg(((size * size - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"),
-                                              F.sum("n").alias("n"), F.min(F.struct("n", "node", "label")).alias("pivot"))
-                   .where("pairs > 0"), "open-bands")
-    pairs, rows = bands.agg(F.sum("pairs"), F.sum("n")).first()
-    if not pairs:
-        return None, members
-    of = of.join(bands.select("band", "pivot"), "band")
-    if pairs <= 4 * rows:
-        other = of.select("band", F.col("node").alias("other"), F.col("label").alias("other_label"))
-        both = of.join(other, "band").where((F.col("node") < F.col("other")) & (F.col("label") != F.col("other_label")))
-        return both.select("node", "other").distinct(), members.limit(0)
-    both = of.where(F.col("label") != F.col("pivot.label")).select("node", F.col("pivot.node").alias("other"))
-    pair = F.array_sort(F.array("node", "other"))
-    left = of.where(F.col("node") != F.col("pivot.node")).select("band", "node")
-    return both.select(pair[0].alias("node"), pair[1].alias("other")).distinct(), stored(left, "band-members")
+    sizes = (of.groupBy("band").agg(F.count("*").alias("n"), F.min("label").alias("a"), F.max("label").alias("b"))
+             .where("a < b").select("band", "n"))
+    of = stored(of.join(sizes, "band"), "open-bands")
+    small = of.where(F.col("n") <= SMALL)
+    other = small.select("band", F.col("node").alias("other"), F.col("label").alias("other_label"))
+    few = (small.join(other, "band").where((F.col("node") < F.col("other")) & (F.col("label") != F.col("other_label")))
+           .select("node", "other"))
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own = F.pmod(F.hash("node", "band"), blocks)
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda k: F.struct(
+        F.least(own, k).alias("low"), F.greatest(own, k).alias("high")))
+    many = (of.where(F.col("n") > SMALL).join(signatures, "node").withColumn("blocks", F.explode(pairs))
+            .select("band", "blocks.low", "blocks.high", "node", "label", "signature")
+            .groupBy("band", "low", "high").applyInPandas(close_pairs, "node binary, other binary"))
+    return few.union(many).distinct()
 
 
 def joined_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -154,27 +191,35 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     found = stored(sketches(docs), "sketches")
-    texts = found.groupBy("node").agg(F.min(F.struct("id", "part")).alias("one"), F.first("bands").alias("bands"))
+    texts = found.groupBy("node").agg(F.min(F.struct("id", "part")).alias("one"), F.first("bands").alias("bands"),
+                                     F.first("signature").alias("signature"))
     members = texts.select("node", F.explode("bands").alias("band"))
     members = stored(members.join(members.groupBy("band").count().where("count > 1"), "band").select("band", "node"),
                      "band-members")
-    chosen = texts.join(members.select("node").distinct(), "node").select("node", "one.id", "one.part")
-    words = stored(docs.select("id", "part", "text").join(chosen, ["id", "part"]).dropDuplicates(["node"])
+    chosen = stored(texts.join(members.select("node").distinct(), "node")
+                    .select("node", "one.id", "one.part", "signature"), "candidates")
+    words = stored(docs.select("id", "part", "text").join(chosen.drop("signature"), ["id", "part"]).dropDuplicates(["node"])
                    .select("node", F.pandas_udf(plain_words, "binary")("text").alias("words")), "candidate-texts")
+    signatures = chosen.select("node", "signature")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        signed = (pairs.join(signatures.withColumnRenamed("signature", "left"), "node")
+                  .join(signatures.toDF("other", "right"), "other"))
+        close = signed.where(F.pandas_udf(may_be_similar, "boolean")("left", "right")).select("node", "other")
+        compared = (close.join(words, "node").withColumnRenamed("words", "left").join(words.toDF("other", "right"), "other"))
+        return stored(compared.where(F.pandas_udf(jaccard, "double")("left", "right") >= SIMILAR)
+                      .select("node", "other"), "links")
+
     labels = stored(words.select("node", F.col("node").alias("label")), "labels")
-    links = None
-    while True:
-        pairs, members = candidate_pairs(members, labels)
-        if pairs is None:
-            break
-        compared = (pairs.join(words, "node").withColumnRenamed("words", "left")
-                    .join(words.select(F.col("node").alias("other"), F.col("words").alias("right")), "other"))
-        new = stored(compared.where(F.pandas_udf(jaccard, "double")("left", "right") >= SIMILAR).select("node", "other"), "links")
-        links = new if links is None else links.union(new)
+    links = similar(pivot_pairs(members, labels))
+    for _ in range(PIVOTS - 1):
         labels = joined_labels(labels, links)
+        links = links.union(similar(pivot_pairs(members, labels)))
+    labels = joined_labels(labels, links)
+    links = links.union(similar(remaining_pairs(members, labels, signatures))).distinct()
+    labels = joined_labels(labels, links)
 
-    ends = (links.select("node").union(links.select("other")).groupBy("node").agg(F.count("*").alias("links"))
-            if links is not None else labels.select("node", F.lit(0).alias("links")))
+    ends = links.select("node").union(links.select("other")).groupBy("node").agg(F.count("*").alias("links"))
     copies = found.groupBy("node").agg(F.count("*").alias("copies"), F.min(F.struct("id", "part")).alias("one"))
     texts = stored(copies.join(labels, "node", "left").join(ends, "node", "left").select(
         "node", "one", F.coalesce("label", "node").alias("label"),
