@@ -23,7 +23,7 @@ YMD_LAYOUT = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}(:\d{2})?$"
 
 
 def normalised_time_text(raw: Column) -> Column:
-    return F.regexp_replace(F.trim(raw), "/", "-")
+    return F.regexp_replace(F.regexp_replace(raw, r"^\s+|\s+$", ""), "/", "-")
 
 
 def _layout(text: Column) -> Column:

@@ -85,8 +85,7 @@ KFOLD_SCHEMA = StructType([
 
 
 def kfold_predictions(features: DataFrame, k: int = 5, scheme: str = "contiguous",
-                      forest: ForestConfig = ForestConfig(), boosting: BoostingConfig = BoostingConfig(),
-                      max_bins: int = 32) -> DataFrame:
+                      forest: ForestConfig = ForestConfig(), boosting: BoostingConfig = BoostingConfig()) -> DataFrame:
     """Held-out predictions of both ensembles with ``k`` folds per session.
 
     ``contiguous`` folds are runs of consecutive days; ``hashed`` folds spread days
@@ -116,22 +115,20 @@ def kfold_predictions(features: DataFrame, k: int = 5, scheme: str = "contiguous
         out = []
         if len(train_idx) == 0:
             return pd.DataFrame(out, columns=KFOLD_SCHEMA.fieldNames())
-        binner = T.Binner(x[train_idx], max_bins)
-        xb = binner.transform(x)
         seed = ensembles.session_seed(key[0], key[1], forest.seed)
         rng = np.random.default_rng([seed, 4, f])
         picks = rng.choice(train_idx, size=(forest.n_trees, len(train_idx)), replace=True)
         w = np.zeros((forest.n_trees, len(y)))
         np.add.at(w, (np.repeat(np.arange(forest.n_trees), len(train_idx)), picks.ravel()), 1.0)
-        rf = T.grow(xb, np.broadcast_to(y, w.shape), w, binner.n_bins, forest.max_depth, forest.min_samples_split)
-        rf_pred = T.predict(rf, xb).mean(axis=0)
+        rf = T.grow(x, np.broadcast_to(y, w.shape), w, forest.max_depth, forest.min_samples_split)
+        rf_pred = T.predict(rf, x).mean(axis=0)
         gb_pred = np.full(len(y), (y[train_idx]).mean())
         n_sub = max(1, int(np.floor(boosting.subsample * len(train_idx))))
         for stage in range(boosting.n_stages):
             srng = np.random.default_rng([seed, 5, f, stage])
             ws = np.zeros((1, len(y)))
             ws[0, srng.choice(train_idx, size=n_sub, replace=False)] = 1.0
-            g = T.grow(xb, (y - gb_pred)[None, :], ws, binner.n_bins, boosting.max_depth)
+            g = T.grow(x, (y - gb_pred)[None, :], ws, boosting.max_depth)
             gb_pred = gb_pred + boosting.learning_rate * g["value"][0, g["leaf"][0]]
         for model, pred in ((RANDOM_FOREST, rf_pred), (GRADIENT_BOOST, gb_pred)):
             for i in np.nonzero(test)[0]:

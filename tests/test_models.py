@@ -69,18 +69,40 @@ def test_tree_splits_match_brute_force():
     rng = np.random.default_rng(2)
     x = rng.random((40, 4))
     y = 3 * x[:, 1] + rng.normal(0, 0.1, 40)
-    binner = T.Binner(x, 32)
-    xb = binner.transform(x)
-    stump = T.grow(xb, y[None, :], np.ones((1, 40)), binner.n_bins, max_depth=1)
+    stump = T.grow(x, y[None, :], np.ones((1, 40)), max_depth=1)
     best = None
     for j in range(4):
-        for b in range(binner.n_bins):
-            left = xb[:, j] <= b
-            if left.all() or not left.any():
-                continue
+        values = np.sort(x[:, j])
+        for low, high in zip(values[:-1], values[1:]):
+            left = x[:, j] <= low
             sse = ((y[left] - y[left].mean()) ** 2).sum() + ((y[~left] - y[~left].mean()) ** 2).sum()
             if best is None or sse < best[0] - 1e-12:
-                best = (sse, j, b)
-    assert (stump["feature"][0, 0], stump["threshold"][0, 0]) == (best[1], best[2])
-    full = T.grow(xb, y[None, :], np.ones((1, 40)), binner.n_bins)
-    assert np.allclose(T.predict(full, xb)[0], full["value"][0, full["leaf"][0]])
+                best = (sse, j, low, high)
+    assert stump["feature"][0, 0] == best[1]
+    assert stump["threshold"][0, 0] == pytest.approx((best[2] + best[3]) / 2, abs=1e-5 * (best[3] - best[2]))
+    full = T.grow(x, y[None, :], np.ones((1, 40)))
+    assert np.allclose(T.predict(full, x)[0], full["value"][0, full["leaf"][0]])
+
+
+def held_out_error(x, y, sign):
+    """Mean error of leave-one-out forests with all features multiplied by ``sign``."""
+    n = len(y)
+    w = np.random.default_rng(0).multinomial(n - 1, np.full(n, 1 / n), size=400).astype(float)
+    grown = T.grow(sign * x, np.broadcast_to(y, w.shape), w)
+    predicted = grown["value"][np.arange(len(w))[:, None], grown["leaf"]]
+    out = w == 0
+    return ((predicted * out).sum(axis=0) / out.sum(axis=0) - y)[5:-5].mean()
+
+
+def test_held_out_days_fall_on_either_side_of_a_cut():
+    x = np.arange(80.0)[:, None] * np.array([[1.0, 2.0, 0.5]])
+    y = np.arange(80.0) * 4
+    up, down = held_out_error(x, y, 1.0), held_out_error(x, y, -1.0)
+    assert abs(up) < 0.3 and abs(up - down) < 0.3
+
+
+def test_unlimited_tree_fits_a_year_of_distinct_days_exactly():
+    rng = np.random.default_rng(1)
+    x, y = rng.normal(size=(365, 9)), rng.normal(size=365)
+    grown = T.grow(x, y[None, :], np.ones((1, 365)))
+    assert np.abs(T.predict(grown, x)[0] - y).max() < 1e-9
