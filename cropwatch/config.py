@@ -131,7 +131,7 @@ class DesignConfig:
     length_scale_bounds: tuple[float, float] = (1e-5, 1e5)
     grid_points: int = 41            # coarse grid over log length scale
     jitter: float = 1e-10
-    max_designs: int = 4000          # cubic cost per fit; larger studies are rejected
+    folds_per_task: int = 8          # leave-one-out fits of a study and output in one task
     candidates_per_task: int = 5000  # candidate rows scored per model copy
     surface_steps: int = 60
     surface_axes: tuple[tuple[str, float], tuple[str, float]] = (("angle", 10.0), ("protrusion", 20.0))

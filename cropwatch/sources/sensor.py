@@ -101,7 +101,7 @@ def late_arrivals_report(raw: DataFrame, allowance_seconds: float = 3600.0) -> D
         *SESSION_KEYS, *LINE_KEYS, "ts", F.col("received_at").cast("timestamp_ntz").alias("received_at"),
     )).where(F.col("ts").isNotNull())
     # Both times have no zone; the difference is taken without any zone conversion.
-    lateness = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at")) / F.lit(1e6)
+    lateness = F.expr("cast(cast(received_at - ts as interval second) as decimal(18, 6))").cast("double")
     return (lines.withColumn("lateness_s", lateness)
             .groupBy(*SESSION_KEYS)
             .agg(F.count(F.lit(1)).alias("lines"),

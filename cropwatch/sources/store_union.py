@@ -12,23 +12,25 @@ from cropwatch.runtime import path_exists
 from cropwatch.sources.session_store import SessionStore
 
 
-def store_name(root: str) -> str:
-    """A store's name: the base name of its folder."""
-    return os.path.basename(root.rstrip("/"))
+def folder_labels(roots: list[str]) -> dict[str, str]:
+    """A short name for each folder: its base name, or the whole path where two share that."""
+    base = {root: os.path.basename(root.rstrip("/")) for root in roots}
+    return {root: name if list(base.values()).count(name) == 1 else root.rstrip("/") for root, name in base.items()}
 
 
 def union_stores(spark: SparkSession, roots: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Current sessions and predictions of every store, tagged with the store's name.
+    """Current sessions and predictions of every store, named ``<folder>/<facility>``.
 
     Blank and missing roots, and stores without sessions, are skipped; duplicate
-    sessions across stores are kept, each under its own store name.
+    sessions across stores are kept, each under its own folder's name.
     """
+    labels = folder_labels([root for root in roots if root and root.strip()])
     sessions, predictions = None, None
     for root in roots:
         if not root or not root.strip() or not path_exists(spark, root):
             continue
         store = SessionStore(spark, root)
-        name = F.lit(store_name(root))
+        name = F.concat(F.lit(labels[root] + "/"), F.col("store"))
         s = store.current_sessions().withColumn("store", name)
         p = store.current_predictions().withColumn("store", name)
         sessions = s if sessions is None else sessions.unionByName(s, allowMissingColumns=True)
