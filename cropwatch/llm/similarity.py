@@ -26,8 +26,9 @@ WORDS = 5
 SIMILAR = 0.8
 RECALL = 0.9999        # share of pairs at the threshold that must share a band
 HASHES = 400           # most hash functions to spend
-SIGNATURE = 128        # hash functions whose smallest values are kept, one byte each
-ALIKE = 0.64           # share of equal signature bytes below which similarity 0.8 is ruled out (4.5 deviations)
+SIGNATURE = 280        # hash functions whose smallest values are kept, one byte each
+# Share of equal signature bytes below which the similarity is ruled out (4.5 deviations).
+ALIKE = SIMILAR - 4.5 * math.sqrt(SIMILAR * (1 - SIMILAR) / SIGNATURE)
 PIVOTS = 2             # rounds that compare a band with one of its texts, before all remaining pairs
 SMALL = 8              # texts of a band that is joined with itself
 BLOCK = 256            # texts of a block of a larger band
@@ -129,16 +130,23 @@ def pivot_pairs(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def close_pairs(group: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of different groups whose signatures agree enough, among up to two blocks of a band."""
+    """Pairs of different groups whose signatures agree enough, among up to two blocks of a band.
+
+    A pair that shares several bands is returned in the first of them only.
+    """
     signs = np.frombuffer(b"".join(group["signature"]), dtype=np.uint8).reshape(-1, SIGNATURE)
     nodes, labels = group["node"].tolist(), pd.factorize(group["label"])[0]
-    found = [(i, i + 1 + int(j)) for i in range(len(nodes) - 1) for j in np.flatnonzero(
-        (labels[i + 1:] != labels[i]) & ((signs[i + 1:] == signs[i]).mean(axis=1) >= ALIKE))]
-    pairs = [sorted((nodes[i], nodes[j])) for i, j in found]
+    band, bands = group["band"].iloc[0], np.stack(group["bands"])
+    pairs = []
+    for i in range(len(nodes) - 1):
+        near = i + 1 + np.flatnonzero(labels[i + 1:] != labels[i])
+        near = near[(signs[near] == signs[i]).mean(axis=1) >= ALIKE]
+        first = (bands[near] == bands[i]).argmax(axis=1)
+        pairs += [sorted((nodes[i], nodes[j])) for j in near[bands[i][first] == band]]
     return pd.DataFrame(pairs, columns=["node", "other"])
 
 
-def remaining_pairs(members: DataFrame, labels: DataFrame, signatures: DataFrame) -> DataFrame:
+def remaining_pairs(members: DataFrame, labels: DataFrame, marks: DataFrame) -> DataFrame:
     """All other pairs that share a band and are not yet known to belong together.
 
     Small bands are joined with themselves.  Members of larger ones are dealt to blocks of
@@ -156,8 +164,8 @@ def remaining_pairs(members: DataFrame, labels: DataFrame, signatures: DataFrame
     own = F.pmod(F.hash("node", "band"), blocks)
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda k: F.struct(
         F.least(own, k).alias("low"), F.greatest(own, k).alias("high")))
-    many = (of.where(F.col("n") > SMALL).join(signatures, "node").withColumn("blocks", F.explode(pairs))
-            .select("band", "blocks.low", "blocks.high", "node", "label", "signature")
+    many = (of.where(F.col("n") > SMALL).join(marks, "node").withColumn("blocks", F.explode(pairs))
+            .select("band", "blocks.low", "blocks.high", "node", "label", "signature", "bands")
             .groupBy("band", "low", "high").applyInPandas(close_pairs, "node binary, other binary"))
     return few.union(many).distinct()
 
@@ -197,8 +205,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     members = stored(members.join(members.groupBy("band").count().where("count > 1"), "band").select("band", "node"),
                      "band-members")
     chosen = stored(texts.join(members.select("node").distinct(), "node")
-                    .select("node", "one.id", "one.part", "signature"), "candidates")
-    words = stored(docs.select("id", "part", "text").join(chosen.drop("signature"), ["id", "part"]).dropDuplicates(["node"])
+                    .select("node", "one.id", "one.part", "signature", "bands"), "candidates")
+    words = stored(docs.select("id", "part", "text").join(chosen.drop("signature", "bands"), ["id", "part"]).dropDuplicates(["node"])
                    .select("node", F.pandas_udf(plain_words, "binary")("text").alias("words")), "candidate-texts")
     signatures = chosen.select("node", "signature")
 
@@ -216,7 +224,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         labels = joined_labels(labels, links)
         links = links.union(similar(pivot_pairs(members, labels)))
     labels = joined_labels(labels, links)
-    links = links.union(similar(remaining_pairs(members, labels, signatures))).distinct()
+    links = links.union(similar(remaining_pairs(members, labels, chosen.select("node", "signature", "bands")))).distinct()
     labels = joined_labels(labels, links)
 
     ends = links.select("node").union(links.select("other")).groupBy("node").agg(F.count("*").alias("links"))
