@@ -1,9 +1,9 @@
 """Group documents whose sets of five-word n-grams are alike (Jaccard similarity 0.8 or more).
 
-MinHash banding: band and row counts are chosen for a target recall, documents are shuffled
-on their band hashes, and texts that share a band are compared on their full n-gram sets.
-Each band is first compared with one of its texts at a time, which joins near copies to one
-group without a pair for each two of them; then the pairs between different groups follow.
+MinHash banding: band and row counts are chosen for a target recall, and documents are shuffled
+on their band hashes.  Texts that share a band and whose signatures agree are connected to
+clusters; each cluster's texts are then compared on their full n-gram sets.  Tasks return rows
+per text, not per pair, so a large group of near copies makes no more rows than its texts.
 """
 
 from __future__ import annotations
@@ -11,11 +11,10 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropwatch.llm.common import chunks, stored, text_bytes, word_list
@@ -29,10 +28,14 @@ HASHES = 400           # most hash functions to spend
 SIGNATURE = 280        # hash functions whose smallest values are kept, one byte each
 # Share of equal signature bytes below which the similarity is ruled out (4.5 deviations).
 ALIKE = SIMILAR - 4.5 * math.sqrt(SIMILAR * (1 - SIMILAR) / SIGNATURE)
-PIVOTS = 2             # rounds that compare a band with one of its texts, before all remaining pairs
-SMALL = 8              # texts of a band that is joined with itself
-BLOCK = 256            # texts of a block of a larger band
-CHUNK = 1 << 20        # bytes of text handled at once
+BLOCK = 256            # texts of a band that are compared in one task; larger bands are cut into blocks
+TASK_ROWS = 20_000     # rows of small bands that share a task
+SLAB = 1 << 14         # pairs of signatures compared at once
+CHUNK = 1 << 20        # bytes of text handled at once; larger clusters are cut into blocks
+TASK_BYTES = 8 * CHUNK  # text of small clusters that share a task
+TEXT_COST = 1000       # bytes that a text counts beside its own, so that many short texts fill a block too
+CELLS = 1 << 23        # cells of an incidence matrix
+
 
 
 def choose_bands(similar: float, recall: float, hashes: int) -> tuple[int, int]:
@@ -99,75 +102,110 @@ def sketches(docs: DataFrame) -> DataFrame:
         run, "id long, part int, node binary, bands array<long>, signature binary")
 
 
-def may_be_similar(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Whether enough bytes of two signatures agree."""
-    a, b = (np.frombuffer(b"".join(x), dtype=np.uint8).reshape(-1, SIGNATURE) for x in (left, right))
-    return pd.Series((a == b).mean(axis=1) >= ALIKE)
-
-
-def gram_set(text: bytes) -> frozenset[bytes]:
-    words = text.split(b" ")
-    size = min(len(words), WORDS)
-    return frozenset(b" ".join(words[i:i + size]) for i in range(len(words) - size + 1))
-
-
-def jaccard(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    """Similarity of the n-gram sets of two texts of single-spaced words."""
-    of = lru_cache(maxsize=64)(gram_set)
-    for left, right in batches:
-        both = ((of(a), of(b)) for a, b in zip(left, right))
-        yield pd.Series([(n := len(a & b)) / (len(a) + len(b) - n) for a, b in both], dtype="float64")
-
-
-def pivot_pairs(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Compare one text of each band, of its rarest group, with all others outside its group."""
-    of = members.join(labels, "node")
-    groups = of.groupBy("band", "label").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-    pivots = groups.groupBy("band").agg(F.min(F.struct("n", "node", "label")).alias("pivot"))
-    both = of.join(pivots, "band").where(F.col("label") != F.col("pivot.label"))
-    pair = F.array_sort(F.array("node", "pivot.node"))
-    return both.select(pair[0].alias("node"), pair[1].alias("other")).distinct()
+def linked_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` items, the smallest item that the pairs (left, right) connect it with."""
+    root = np.arange(count)
+    while True:
+        low = np.minimum(root[left], root[right])
+        step = root.copy()
+        np.minimum.at(step, left, low)
+        np.minimum.at(step, right, low)
+        step = step[step]
+        if (step == root).all():
+            return root
+        root = step
+
+
+def close_texts(group: pd.DataFrame) -> pd.DataFrame:
+    """Connect texts that share a band and whose signatures agree enough: (node, root) per text, not per pair."""
+    group = group.sort_values("band")
+    band = group["band"].to_numpy()
+    signs = np.frombuffer(b"".join(group["signature"]), dtype=np.uint8).reshape(-1, SIGNATURE)
+    item, nodes = pd.factorize(group["node"], sort=True)
+    left, right, at, step = [], [], np.arange(len(band)), 0
+    while len(at):
+        step += 1
+        at = at[at + step < len(band)]
+        at = at[band[at] == band[at + step]]
+        for a in range(0, len(at), SLAB):
+            i = at[a:a + SLAB]
+            i = i[(signs[i] == signs[i + step]).mean(axis=1) >= ALIKE]
+            left.append(item[i])
+            right.append(item[i + step])
+    root = linked_roots(len(nodes), np.concatenate([item[:0], *left]), np.concatenate([item[:0], *right]))
+    moved = np.flatnonzero(root != np.arange(len(root)))
+    return pd.DataFrame({"node": np.asarray(nodes)[moved], "other": np.asarray(nodes)[root[moved]]})
+
+
+def shared_grams(grams: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
+    """How many n-grams each two of ``count`` texts share, by products of their incidence matrices."""
+    _, gram, uses = np.unique(grams, return_inverse=True, return_counts=True)
+    common = uses[gram] > 1
+    gram, text = (np.cumsum(uses > 1) - 1)[gram[common]], text[common]
+    order = np.argsort(gram, kind="stable")
+    gram, text = gram[order], text[order]
+    both = np.zeros((count, count))
+    width = max(1, CELLS // count)
+    for first in range(0, int(gram[-1]) + 1 if len(gram) else 0, width):
+        a, b = np.searchsorted(gram, [first, first + width])
+        holds = np.zeros((count, min(width, int(gram[-1]) + 1 - first)), dtype=np.float32)
+        holds[text[a:b], gram[a:b] - first] = 1
+        both += holds @ holds.T
+    return both
+
+
+def similar_texts(group: pd.DataFrame) -> pd.DataFrame:
+    """Compare the full n-gram sets of texts of the same cluster.
+
+    Returns one row per text with links: the smallest text it is connected with, and its number
+    of links to other documents.  Where a group holds two blocks of a large cluster, only pairs across them count.
+    """
+    group = group.sort_values(["cluster", "node"])
+    nodes, block, copies = (group[c].to_numpy() for c in ("node", "block", "copies"))
+    across = group["low"].iloc[0] != group["high"].iloc[0]
+    grams, at = word_grams([w.split(b" ") for w in group["words"]])
+    text = np.repeat(np.arange(len(nodes)), np.diff([*at, len(grams)]))
+    order = np.lexsort((grams, text))
+    grams, text = grams[order], text[order]
+    new = np.concatenate([[True], (grams[1:] != grams[:-1]) | (text[1:] != text[:-1])])
+    grams, text = grams[new], text[new]
+    cluster = group["cluster"].to_numpy()
+    edges = [0, *(np.flatnonzero(cluster[1:] != cluster[:-1]) + 1), len(nodes)]
+    out = []
+    for a, b in zip(edges, edges[1:]):
+        first, last = np.searchsorted(text, [a, b])
+        own = text[first:last] - a
+        both, size = shared_grams(grams[first:last], own, b - a), np.bincount(own, minlength=b - a)
+        alike = both / (size[:, None] + size - both) >= SIMILAR
+        np.fill_diagonal(alike, False)
+        if across:
+            alike &= block[a:b, None] != block[a:b]
+        links = alike @ copies[a:b]
+        root = linked_roots(b - a, *np.nonzero(alike))
+        some = np.flatnonzero(links)
+        out.append(pd.DataFrame({"node": nodes[a + some], "other": nodes[a + root[some]], "links": links[some]}))
+    return pd.concat(out)
+
+
+def block_pairs(blocks: Column, own: Column) -> Column:
+    """The pairs (low, high) of ``blocks`` blocks that hold block ``own``."""
+    return F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda k: F.struct(
+        F.least(own, k).alias("low"), F.greatest(own, k).alias("high")))
 
 
-def close_pairs(group: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of different groups whose signatures agree enough, among up to two blocks of a band.
+def in_tasks(rows: DataFrame, key: str, size: str, limit: int, tasks: int) -> DataFrame:
+    """Deal ``rows`` to groups (task, low, high) that bring together each two rows of the same ``key``.
 
-    A pair that shares several bands is returned in the first of them only.
-    """
-    signs = np.frombuffer(b"".join(group["signature"]), dtype=np.uint8).reshape(-1, SIGNATURE)
-    nodes, labels = group["node"].tolist(), pd.factorize(group["label"])[0]
-    band, bands = group["band"].iloc[0], np.stack(group["bands"])
-    pairs = []
-    for i in range(len(nodes) - 1):
-        near = i + 1 + np.flatnonzero(labels[i + 1:] != labels[i])
-        near = near[(signs[near] == signs[i]).mean(axis=1) >= ALIKE]
-        first = (bands[near] == bands[i]).argmax(axis=1)
-        pairs += [sorted((nodes[i], nodes[j])) for j in near[bands[i][first] == band]]
-    return pd.DataFrame(pairs, columns=["node", "other"])
-
-
-def remaining_pairs(members: DataFrame, labels: DataFrame, marks: DataFrame) -> DataFrame:
-    """All other pairs that share a band and are not yet known to belong together.
-
-    Small bands are joined with themselves.  Members of larger ones are dealt to blocks of
-    about BLOCK texts, and tasks compare the signatures of two blocks at a time.
+    ``size`` names the column with the size of all rows of the key.  Keys of up to ``limit``
+    share one of ``tasks`` tasks; the rows of larger ones are dealt to blocks of about that size,
+    and a group gets two blocks.
     """
-    of = members.join(labels, "node")
-    sizes = (of.groupBy("band").agg(F.count("*").alias("n"), F.min("label").alias("a"), F.max("label").alias("b"))
-             .where("a < b").select("band", "n"))
-    of = stored(of.join(sizes, "band"), "open-bands")
-    small = of.where(F.col("n") <= SMALL)
-    other = small.select("band", F.col("node").alias("other"), F.col("label").alias("other_label"))
-    few = (small.join(other, "band").where((F.col("node") < F.col("other")) & (F.col("label") != F.col("other_label")))
-           .select("node", "other"))
-    blocks = F.ceil(F.col("n") / BLOCK)
-    own = F.pmod(F.hash("node", "band"), blocks)
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda k: F.struct(
-        F.least(own, k).alias("low"), F.greatest(own, k).alias("high")))
-    many = (of.where(F.col("n") > SMALL).join(marks, "node").withColumn("blocks", F.explode(pairs))
-            .select("band", "blocks.low", "blocks.high", "node", "label", "signature", "bands")
-            .groupBy("band", "low", "high").applyInPandas(close_pairs, "node binary, other binary"))
-    return few.union(many).distinct()
+    blocks = F.ceil(F.col(size) / limit)
+    return (rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+            .withColumn("pair", F.explode(block_pairs(blocks, F.col("block"))))
+            .select("*", "pair.low", "pair.high", F.when(F.col(size) > limit, F.xxhash64(key))
+                    .otherwise(F.pmod(F.xxhash64(key), F.lit(tasks + 1))).alias("task"),
+                    (F.col(size) > limit).alias("large")).drop("pair", size))
 
 
 def joined_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -194,48 +232,46 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     ``docs`` has id, part (a hash of the text) and text (bytes).  Texts of equal words are one
     text; groups are texts connected by links of similarity 0.8 or more.  ``n_links`` counts a
-    document's equal copies and the links found from its text to other texts; texts already
-    known to belong together are not compared again.  Documents without words are left out.
+    document's equal copies and all other documents with a similar text.  Documents without
+    words are left out.
     """
     ship_package(docs.sparkSession)
     found = stored(sketches(docs), "sketches")
     texts = found.groupBy("node").agg(F.min(F.struct("id", "part")).alias("one"), F.first("bands").alias("bands"),
-                                     F.first("signature").alias("signature"))
+                                     F.first("signature").alias("signature"), F.count("*").alias("copies"))
     members = texts.select("node", F.explode("bands").alias("band"))
-    members = stored(members.join(members.groupBy("band").count().where("count > 1"), "band").select("band", "node"),
-                     "band-members")
-    chosen = stored(texts.join(members.select("node").distinct(), "node")
-                    .select("node", "one.id", "one.part", "signature", "bands"), "candidates")
-    words = stored(docs.select("id", "part", "text").join(chosen.drop("signature", "bands"), ["id", "part"]).dropDuplicates(["node"])
-                   .select("node", F.pandas_udf(plain_words, "binary")("text").alias("words")), "candidate-texts")
-    signatures = chosen.select("node", "signature")
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        signed = (pairs.join(signatures.withColumnRenamed("signature", "left"), "node")
-                  .join(signatures.toDF("other", "right"), "other"))
-        close = signed.where(F.pandas_udf(may_be_similar, "boolean")("left", "right")).select("node", "other")
-        compared = (close.join(words, "node").withColumnRenamed("words", "left").join(words.toDF("other", "right"), "other"))
-        return stored(compared.where(F.pandas_udf(jaccard, "double")("left", "right") >= SIMILAR)
-                      .select("node", "other"), "links")
-
-    labels = stored(words.select("node", F.col("node").alias("label")), "labels")
-    links = similar(pivot_pairs(members, labels))
-    for _ in range(PIVOTS - 1):
-        labels = joined_labels(labels, links)
-        links = links.union(similar(pivot_pairs(members, labels)))
-    labels = joined_labels(labels, links)
-    links = links.union(similar(remaining_pairs(members, labels, chosen.select("node", "signature", "bands")))).distinct()
-    labels = joined_labels(labels, links)
-
-    ends = links.select("node").union(links.select("other")).groupBy("node").agg(F.count("*").alias("links"))
-    copies = found.groupBy("node").agg(F.count("*").alias("copies"), F.min(F.struct("id", "part")).alias("one"))
-    texts = stored(copies.join(labels, "node", "left").join(ends, "node", "left").select(
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    marked = (members.join(shared, "band").groupBy("node").agg(F.collect_list(F.struct("band", "n")).alias("shared"))
+              .join(texts.select("node", "signature"), "node"))
+    members = stored(marked.select("node", "signature", F.inline("shared")), "band-members")
+    close = stored(in_tasks(members, "band", "n", BLOCK, members.count() // TASK_ROWS).groupBy("task", "low", "high", "large")
+                   .applyInPandas(close_texts, "node binary, other binary").distinct(), "close-texts")
+    clusters = clustered(close)
+
+    ids = texts.select("node", "one.id", "one.part", "copies").join(clusters, "node")
+    words = (docs.select("id", "part", "text").join(ids, ["id", "part"]).dropDuplicates(["node"])
+             .select("node", "copies", F.col("label").alias("cluster"), F.pandas_udf(plain_words, "binary")("text").alias("words")))
+    words = stored(words, "cluster-texts")
+    sizes = words.groupBy("cluster").agg(F.sum(F.length("words") + TEXT_COST).alias("bytes"))
+    tasks = (sizes.agg(F.sum("bytes")).first()[0] or 0) // TASK_BYTES
+    alike = stored(in_tasks(words.join(sizes, "cluster"), "cluster", "bytes", CHUNK, tasks).groupBy("task", "low", "high", "large")
+                   .applyInPandas(similar_texts, "node binary, other binary, links long"), "similar-texts")
+    labels = clustered(alike.where("node != other").select("node", "other").distinct())
+
+    ends = alike.groupBy("node").agg(F.sum("links").alias("links"))
+    texts = stored(texts.select("node", "one", "copies").join(labels, "node", "left").join(ends, "node", "left").select(
         "node", "one", F.coalesce("label", "node").alias("label"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")), "grouped-texts")
     firsts = texts.groupBy("label").agg(F.min("one").alias("first"))
     return found.select("id", "part", "node").join(texts.join(firsts, "label").select("node", "first", "n_links"), "node")
 
 
+def clustered(links: DataFrame) -> DataFrame:
+    """The texts that ``links`` (node, other) name, each with the smallest text it is connected with as label."""
+    nodes = links.select("node").union(links.select("other")).distinct()
+    return joined_labels(stored(nodes.select("node", F.col("node").alias("label")), "labels"), links)
+
+
 def plain_words(texts: pd.Series) -> pd.Series:
     return pd.Series([b" ".join(word_list(t)) for t in texts], dtype="object")
 

@@ -149,6 +149,30 @@ def test_similar_documents(docs):
     assert bands * rows <= 128 and 1 - (1 - 0.8 ** rows) ** bands >= 0.999
 
 
+@pytest.mark.parametrize("block, chunk", [(256, 1 << 20), (8, 20_000)])
+def test_links_equal_those_of_all_pairs(spark, monkeypatch, block, chunk):
+    monkeypatch.setattr(similarity, "BLOCK", block)
+    monkeypatch.setattr(similarity, "CHUNK", chunk)
+    draw = random.Random(5)
+    texts = []
+    for first in range(3):
+        for _ in range(25):
+            words = prose(100 + first, 120).split()
+            for at in draw.sample(range(120), draw.randrange(5)):
+                words[at] = draw.choice(WORDS)
+            texts.append(" ".join(words))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = {i: {j for j, b in enumerate(sets) if j != i and len(a & b) >= 0.8 * len(a | b)} for i, a in enumerate(sets)}
+    groups = {}
+    for i in links:
+        todo = [i] if i not in groups else []
+        while todo:
+            if groups.setdefault(j := todo.pop(), i) == i:
+                todo += [k for k in links[j] if k not in groups]
+    found = similarity.similarity_report(table(spark, texts)).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (groups[i], len(links[i])) for i in links}
+
+
 def test_network_gradients_and_toxicity(spark):
     net = recurrent.Network({b"bad": 1.0})
     net.p = {k: v.astype(np.float64) for k, v in net.p.items()}
