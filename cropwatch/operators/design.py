@@ -10,6 +10,7 @@ with the number of studies and candidates, which Spark spreads.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -248,3 +249,23 @@ def score_histogram(scored: DataFrame, bins: int = 80) -> DataFrame:
             .select("study", "bin", (F.col("lo") + F.col("bin") * w).alias("bin_lo"),
                     (F.col("lo") + (F.col("bin") + 1) * w).alias("bin_hi"),
                     F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+
+
+def pareto_designs(designs: DataFrame, settings: DataFrame) -> DataFrame:
+    """For each design, how many designs of its study are at least as good in all outputs and better in one.
+
+    Outputs count as better when higher, unless the study's settings minimise them.
+    """
+    minimised = (settings.where(F.col("direction") == "min").groupBy("study")
+                 .agg(F.collect_set("variable").alias("minimised")))
+    lower = lambda y: F.coalesce(F.array_contains("minimised", y), F.lit(False))
+    goals = designs.join(minimised, "study", "left").select(
+        "design_id", "study", *[F.when(lower(y), -F.col(y)).otherwise(F.col(y)).alias(y) for y in DESIGN_OUTPUTS])
+
+    def count_better(study: pd.DataFrame) -> pd.DataFrame:
+        values = study[list(DESIGN_OUTPUTS)].to_numpy()
+        beaten = [int(((values >= v).all(axis=1) & (values > v).any(axis=1)).sum()) for v in values]
+        return study[["design_id", "study"]].assign(beaten_by=beaten)
+
+    found = goals.groupBy("study").applyInPandas(count_better, "design_id long, study string, beaten_by long")
+    return found.withColumn("pareto", F.col("beaten_by") == 0)

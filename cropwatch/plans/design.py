@@ -132,6 +132,26 @@ def rank_observed_designs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_doubles(ops.rank_observed_designs(designs, ops.study_objectives(settings)))
 
 
+def pareto_designs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for every design the designs of its study that beat it; none beats a Pareto design."""
+    return ops.pareto_designs(_designs(spark, data_dir), _settings(spark, data_dir))
+
+
+def _no_worse(y: str) -> str:
+    return f"CASE WHEN m.{y} THEN a.{y} <= b.{y} ELSE a.{y} >= b.{y} END"
+
+
+PARETO_DESIGNS_SQL = f"WITH {DESIGNS_CTE},\nminimised AS (SELECT study, " + ", ".join(
+    f"bool_or(variable = '{y}' AND direction = 'min') AS {y}" for y in DESIGN_OUTPUTS) + f"""
+  FROM study_settings GROUP BY study),
+beaten AS (
+  SELECT b.design_id, count(*) AS n FROM designs b JOIN designs a USING (study) LEFT JOIN minimised m USING (study)
+  WHERE {' AND '.join(_no_worse(y) for y in DESIGN_OUTPUTS)}
+    AND ({' OR '.join(f'a.{y} <> b.{y}' for y in DESIGN_OUTPUTS)})
+  GROUP BY b.design_id)
+SELECT design_id, study, coalesce(n, 0) AS beaten_by, n IS NULL AS pareto FROM designs LEFT JOIN beaten USING (design_id)"""
+
+
 def _scaled(y: str) -> str:
     s = (f"coalesce(CASE WHEN max({y}) OVER (PARTITION BY study) > min({y}) OVER (PARTITION BY study) "
          f"THEN ({y} - min({y}) OVER (PARTITION BY study)) / "

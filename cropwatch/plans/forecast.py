@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropwatch.config import CleaningConfig, EvaluationConfig, ForecastConfig
@@ -17,7 +17,7 @@ from cropwatch.operators import cleaning, daily as daily_ops, metrics, trend as
 from cropwatch.operators.ordering import order_readings
 from cropwatch.plans.readings import daily_frame, typed_readings
 from cropwatch.plans.sql_parts import DAILY_CHAIN, TREND, curve_cte, levels_cte, with_ctes
-from cropwatch.runtime import round_doubles, work_dir
+from cropwatch.runtime import materialize, round_doubles, work_dir
 from cropwatch.sources.results_store import ResultStore, new_run_id
 from cropwatch.sources.tables import load_table
 
@@ -320,3 +320,32 @@ SELECT d.store, d.session, d.date, d.day_index, round(d.avg_gas, 6) AS avg_gas,
   round(CASE WHEN t.b IS NOT NULL THEN t.g0 * exp(t.b * d.day_index) END, 6) AS fitted_gas,
   round(d.avg_gas - CASE WHEN t.b IS NOT NULL THEN t.g0 * exp(t.b * d.day_index) END, 6) AS residual
 FROM daily d LEFT JOIN trend t ON t.store = d.store AND t.session = d.session"""
+
+
+def storage_condition_effects_job(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
+    """Per crop, whether gas grows faster in warmer or damper storage, each session counting once."""
+    daily = materialize(daily_frame(spark, data_dir))
+    means = (daily.groupBy(*SESSION_KEYS).agg(F.count("*").alias("rows"), F.avg("avg_temp").alias("temp"),
+                                              F.avg("avg_hum").alias("hum")).where(F.col("rows") >= min_days))
+    crops = load_table(spark, data_dir, "store_profiles").select("store", "crop")
+    sessions = (means.join(trend_ops.gas_trend_fit(daily).select(*SESSION_KEYS, "b"), list(SESSION_KEYS))
+                .join(crops, "store", "left"))
+
+    def correlation(x: str) -> Column:
+        varies = (F.min(x) < F.max(x)) & (F.min("b") < F.max("b"))
+        return F.when(varies, F.corr("b", x)).alias(f"r_{x}")
+
+    return round_doubles(sessions.groupBy("crop").agg(
+        F.count("*").alias("sessions"), F.avg("b").alias("mean_b"), F.avg("temp").alias("mean_temp"),
+        F.avg("hum").alias("mean_hum"), correlation("temp"), correlation("hum")))
+
+
+STORAGE_CONDITION_EFFECTS_SQL = with_ctes(*TREND_CHAIN) + """,
+means AS (
+  SELECT store, session, avg(avg_temp) AS temp, avg(avg_hum) AS hum FROM daily
+  GROUP BY store, session HAVING count(*) >= 3)
+SELECT crop, count(*) AS sessions, round(avg(b), 6) AS mean_b, round(avg(temp), 6) AS mean_temp,
+  round(avg(hum), 6) AS mean_hum,
+  CASE WHEN min(temp) < max(temp) AND min(b) < max(b) THEN round(corr(b, temp), 6) END AS r_temp,
+  CASE WHEN min(hum) < max(hum) AND min(b) < max(b) THEN round(corr(b, hum), 6) END AS r_hum
+FROM means JOIN trend USING (store, session) LEFT JOIN store_profiles USING (store) GROUP BY crop"""
