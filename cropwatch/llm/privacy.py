@@ -1,10 +1,11 @@
 """Find personal data, and the words around it that give it away.
 
 Emails, network addresses, card and phone numbers are found by pattern.  Each one is a
-protected entity.  A word near it discloses it if seeing the word tells almost as much as
-seeing the entity: the pointwise mutual information of word and entity, estimated over the
-whole corpus, comes close to the information of the entity itself.  Such words are marked
-for removal too.  Everything runs on built-in functions.
+protected entity.  A word of the same text discloses it if seeing the word tells almost as
+much as seeing the entity: the pointwise mutual information of word and entity, estimated
+over all distinct texts, comes close to the information of the entity itself.  That holds for
+a name that stands in no other text, also if its entity occurs once only.  Such words are
+marked for removal wherever they stand in the text.  Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -22,14 +23,13 @@ CARD = r"(?<![0-9])[0-9]++(?:[\x20-][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TERM = r"\p{L}{4,}+"
 KINDS = ("email", "ip", "card", "phone")
-NEAR = 60              # characters on either side in which words count as near
 DISCLOSES = 0.9        # share of the entity's information that a word may reveal
-MIN_CONTEXTS = 3       # distinct surroundings in which word and entity must meet
+UNSEEN = 0.5           # texts added to those that hold a word, with the entity as often as by chance
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
-def matches(text: Column, pattern: str, kind: str) -> Column:
-    """All matches with code-point positions: the lengths of what lies between them add up."""
+def matches(text: Column, pattern: str, kind: str, wanted=lambda value: F.lit(True)) -> Column:
+    """All wanted matches with code-point positions: the lengths of what lies between them add up."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
@@ -38,7 +38,8 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
         begin = a["at"] + F.length(x["gap"])
         end = begin + F.length(x["value"])
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), x["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(a["spans"], span).alias("spans"))
+        spans = F.when(wanted(x["value"]), F.array_append(a["spans"], span)).otherwise(a["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
     pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)),
                        lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
@@ -72,63 +73,66 @@ def base_spans(text: Column) -> dict[str, Column]:
     }
 
 
-def nearby_words(spans: DataFrame) -> DataFrame:
-    """Words near each entity: document, entity, word and its place, and a hash of the surroundings."""
-    text, start, end = F.col("text"), F.col("_e.start"), F.col("_e.end")
-    low = F.greatest(start - NEAR, F.lit(0))
-    cut = F.length(F.regexp_extract(F.substring(text, low + 1, start - low), r"^\p{L}+", 0))
-    left = F.when(low > 0, low + cut).otherwise(low)
-    ahead = F.substring(text, end + 1, F.lit(NEAR))
-    right = F.when(F.length(ahead) == NEAR, F.regexp_replace(ahead, r"\p{L}+$", "")).otherwise(ahead)
-    return (spans.select("doc_id", "_text", "text", F.explode("_base").alias("_e"))
-            .select("doc_id", "_text", F.lower("_e.value").alias("entity"), end.alias("_end"), left.alias("_left"),
-                    F.substring(text, left + 1, start - left).alias("_before"), right.alias("_after"))
-            .withColumn("around", F.xxhash64("_before", "_after"))
-            .withColumn("_words", F.concat(
-                F.transform(matches(F.col("_before"), TERM, "term"), lambda x: shifted(x, F.col("_left"))),
-                F.transform(matches(F.col("_after"), TERM, "term"), lambda x: shifted(x, F.col("_end")))))
-            .select("doc_id", "_text", "entity", "around", F.explode("_words").alias("span"))
-            .withColumn("word", F.lower("span.value")))
+def folded(text: Column) -> Column:
+    """Lower case of the same length: the dotted capital I is the one letter that would become two."""
+    return F.lower(F.replace(text, F.lit("\u0130"), F.lit("I")))
 
 
-def shifted(span: Column, by: Column) -> Column:
-    return F.struct(span["kind"].alias("kind"), (span["start"] + by).alias("start"), (span["end"] + by).alias("end"),
-                    span["value"].alias("value"))
+def with_words(texts: DataFrame) -> DataFrame:
+    """One row per text and distinct word."""
+    words = F.array_distinct(F.regexp_extract_all(folded(F.col("text")), F.lit(TERM), F.lit(0)))
+    return texts.select("_text", F.explode(words).alias("word"))
 
 
-def disclosing_words(near: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (entity, word) whose mutual information is at least ``DISCLOSES`` of the entity's own.
+def entity_sets(held: DataFrame) -> DataFrame:
+    """The entities of each text, those that stand in the same texts as one: _text, owner and with_entity.
 
-    Counts cover all documents.  A word must meet the entity in several distinct surroundings,
-    so copies of one text prove nothing.
+    The same words disclose them, so a long list of addresses costs no more than one address.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    word_docs = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
-    total = docs.count()
-    met = near.select("entity", "word", "around").distinct()
-    together = met.groupBy("entity", "word").agg(F.count("*").alias("both")).where(F.col("both") >= MIN_CONTEXTS)
-    entities = met.select("entity", "around").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    own = F.log2(F.lit(float(max(total, 1))) / F.col("with_entity"))
-    mutual = own + F.log2(F.col("both") / F.greatest("with_word", "both"))
-    return (together.join(entities, "entity").join(word_docs, "word")
-            .where((own > 0) & (mutual >= DISCLOSES * own)).select("entity", "word"))
+    entities = held.select("_text", F.explode(F.array_distinct(F.transform("_base", lambda x: F.lower(x["value"])))).alias("entity"))
+    sets = entities.groupBy("entity").agg(F.count("*").alias("with_entity"), F.bit_xor("_text").alias("_a"),
+                                          F.bit_xor(F.xxhash64("_text")).alias("_b"))
+    return (entities.join(sets, "entity")
+            .select("_text", F.xxhash64("with_entity", "_a", "_b").alias("owner"), "with_entity").distinct())
+
+
+def disclosing_words(held: DataFrame, texts: DataFrame) -> DataFrame:
+    """The words of each text of ``held`` whose mutual information with one of its entities is at
+    least ``DISCLOSES`` of the entity's own: _text and words.
+
+    Counts cover all distinct ``texts``, so copies of one text prove nothing.
+    """
+    total = float(max(texts.select("_text").distinct().count(), 1))
+    known = with_words(texts.dropDuplicates(["_text"])).groupBy("word").agg(F.count("*").alias("with_word"))
+    met = with_words(held)
+    # No entity is rarer than one text, so words that mostly stand in texts without any disclose none.
+    rare = (met.groupBy("word").agg(F.count("*").alias("most")).join(known, "word")
+            .where((F.col("most") + UNSEEN) / (F.col("with_word") + UNSEEN) >= total ** (DISCLOSES - 1) * (1 - 1e-9))
+            .select("word", "with_word"))
+    pairs = stored(met.join(rare, "word").join(entity_sets(held), "_text"), "word-entity-pairs")
+    chance = F.col("with_entity") / total
+    share = (F.col("both") + UNSEEN * chance) / (F.col("with_word") + UNSEEN)
+    own = -F.log2(chance)
+    found = (pairs.groupBy("owner", "word", "with_entity", "with_word").agg(F.count("*").alias("both"))
+             .where((own > 0) & (own + F.log2(share) >= DISCLOSES * own)).select("owner", "word"))
+    return pairs.join(found, ["owner", "word"]).groupBy("_text").agg(F.collect_set("word").alias("words"))
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
     """Spans of personal data: doc_id, one array for each kind, and ``terms`` that disclose it.
 
-    Positions are code points, ends exclusive.  Null texts count as empty.  Rows equal in id
-    and text get the same spans.
+    Positions are code points, ends exclusive.  Null texts count as empty.  Equal texts get
+    the same spans.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("_text", F.xxhash64("text"))
     found = rows.select("*", *[c.alias(k) for k, c in base_spans(F.col("text")).items()])
-    around = found.withColumn("_base", F.concat(*KINDS)).where(F.size("_base") > 0)
-    near = stored(nearby_words(around), "near-words")
-    terms = (near.join(disclosing_words(near, rows), ["entity", "word"]).groupBy("doc_id", "_text")
-             .agg(F.array_sort(F.collect_set("span")).alias("terms"))
-             .withColumnsRenamed({"doc_id": "_id", "_text": "_of"}))
-    return (found.drop("text")
-            .join(terms, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_of")), "left")
+    held = stored(found.select("_text", "text", F.concat(*KINDS).alias("_base")).where(F.size("_base") > 0)
+                  .dropDuplicates(["_text"]), "texts-with-entities")
+    terms = matches(F.col("text"), TERM, "term", lambda value: F.array_contains("words", folded(value)))
+    terms = (held.join(disclosing_words(held, rows.select("_text", "text")), "_text")
+             .select("_text", F.filter(terms, lambda x: ~F.exists("_base", lambda b: (b["start"] < x["end"]) & (
+                 x["start"] < b["end"]))).alias("terms")))
+    return (found.drop("text").join(terms, "_text", "left")
             .select("doc_id", *KINDS, F.coalesce("terms", F.array().cast(f"array<{SPAN}>")).alias("terms")))
 
 

@@ -115,6 +115,15 @@ def test_personal_data(spark):
     assert out.select(privacy.redacted(F.col("text"), F.col("s"))).first()[0] == "[ip]" + text[6:]
 
 
+def test_names_disclose_rare_entities_from_anywhere_in_the_text(spark):
+    # Made-up name and address; the address occurs in one text, which is there twice.
+    common = " ".join(WORDS)
+    text = f"Ownername {common} {common} mail x@y.zz {common} ownername"
+    found = privacy.personal_spans(table(spark, [text, text, *[f"{common} mail {i}" for i in range(100)]])).collect()
+    terms = {r.doc_id: [(x.start, x.value) for x in r.terms] for r in found if r.terms}
+    assert terms == {i: [(0, "Ownername"), (len(text) - 9, "ownername")] for i in (0, 1)}
+
+
 def test_repeated_passages_match_brute_force(docs):
     data, size, places = {i: t.encode() for i, t in texts_of(docs).items()}, passages.PASSAGE, {}
     for i, t in data.items():
