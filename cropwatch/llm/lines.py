@@ -1,11 +1,11 @@
-"""Delete runs of lines that an earlier document, or an earlier part of the same, has too.
-
-Winnowing over line hashes.  From each line on, the shortest run of lines with at least
-``min_words`` words is a window, and the smallest line hash in it is its fingerprint.  Two
-places that share a run of that length share a window, hence its fingerprint, so only
-windows whose fingerprint stands in two places can repeat.  Those are joined with the first
-equal window of the corpus, the match is extended line by line, and the later run is
-deleted.  Everything runs on built-in functions.
+"""Delete runs of words that an earlier document, or an earlier part of the same, has too.
+
+Winnowing over word hashes.  Every run of ``min_words`` words is a window, and the smallest
+hash of a few consecutive words in it is its fingerprint.  Equal windows have equal
+fingerprints, and neighbouring windows mostly share theirs, so fingerprints are few.  Only
+windows whose fingerprint stands in two places can repeat; those are compared as a whole, and
+all words of a window that stood before are deleted.  Repeated runs thus go from their first
+word to their last, wherever lines begin and end.  Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -15,76 +15,94 @@ from pyspark.sql import functions as F
 
 from cropwatch.llm.common import stored
 
-PLACE = ["doc_id", "_text", "first"]
-
-
-def line_facts(text: Column) -> Column:
-    """Position, hash and word count of every line that has words."""
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line, i: F.struct(
-        i.alias("at"), F.xxhash64(F.trim(line)).alias("hash"), F.regexp_count(line, F.lit(r"\S+")).alias("words")))
-    return F.filter(lines, lambda x: x["words"] > 0)
-
-
-def shortest_run(ahead: Column, min_words: int) -> Column:
-    """Of the shortest long-enough run from here: lines, words, hash, and its smallest line hash and where."""
-    top = F.struct(F.lit((1 << 63) - 1).alias("hash"), F.lit(-1).alias("at"))
-    start = F.struct(F.lit(0).alias("lines"), F.lit(0).alias("words"), F.lit(0).cast("long").alias("hash"),
-                     top.alias("least"))
-    return F.aggregate(ahead, start, lambda a, x: F.when(a["words"] >= min_words, a).otherwise(F.struct(
-        (a["lines"] + 1).alias("lines"), (a["words"] + x["words"]).alias("words"),
-        F.xxhash64(a["hash"], x["hash"]).alias("hash"),
-        F.when(x["hash"] < a["least"]["hash"], F.struct(x["hash"].alias("hash"), x["at"].alias("at")))
-        .otherwise(a["least"]).alias("least"))))
-
-
-def line_windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per window: its place, fingerprint, hash, line positions and the hashes that follow."""
-    facts = docs.select("doc_id", F.xxhash64("text").alias("_text"), line_facts(F.col("text")).alias("_lines"))
-    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size("_lines"), F.lit(1))), lambda i: i <= F.size("_lines"))
-    found = F.transform(starts, lambda i: F.struct(
-        i.alias("first"), shortest_run(F.slice("_lines", i, min_words), min_words).alias("run")))
-    rows = facts.select("doc_id", "_text", "_lines", F.explode(found).alias("_w")).where(F.col("_w.run.words") >= min_words)
-    first, size = F.col("_w.first"), F.col("_w.run.lines")
-    return rows.select(
-        "doc_id", "_text", first.alias("first"), size.alias("size"), F.col("_w.run.hash").alias("window"),
-        F.col("_w.run.least.hash").alias("fingerprint"), F.col("_w.run.least.at").alias("least_at"),
-        F.transform(F.slice("_lines", first, size + min_words), lambda x: x["at"]).alias("at"),
-        F.transform(F.slice("_lines", first + size, min_words), lambda x: x["hash"]).alias("after"))
-
-
-def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Positions of the lines to delete: doc_id, _text (hash of the text) and lines."""
-    windows = stored(line_windows(docs, min_words), "line-windows")
-    place = F.struct("doc_id", "_text", "least_at")
-    shared = (windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b"))
-              .where(F.col("a") < F.col("b")).select("fingerprint"))
-    windows = windows.join(shared, "fingerprint", "left_semi")
-    earliest = windows.groupBy("fingerprint", "window").agg(F.min(F.struct(*PLACE, "after")).alias("_from"))
-    later = (windows.join(earliest, ["fingerprint", "window"])
-             .where(F.struct(*PLACE) > F.struct(*[F.col(f"_from.{c}") for c in PLACE])))
-    same = F.zip_with("after", "_from.after", lambda a, b: F.coalesce(a == b, F.lit(False)))
-    more = F.coalesce(F.array_position(same, False) - 1, F.lit(0))
-    reach = F.when(F.array_contains(same, False), more).otherwise(F.size(same))
-    return (later.select("doc_id", "_text", F.slice("at", F.lit(1), F.col("size") + reach.cast("int")).alias("_at"))
-            .groupBy("doc_id", "_text").agg(F.array_distinct(F.flatten(F.collect_list("_at"))).alias("lines")))
+SHINGLE = 10           # consecutive words that are hashed together for fingerprints
+
+
+def bound(value: Column, body) -> Column:
+    """``body(value)`` with the value computed once, however often the body's own functions use it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def positions(last: Column) -> Column:
+    """1 to ``last``, or nothing."""
+    return F.when(last > 0, F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).otherwise(F.array().cast("array<int>"))
+
+
+def with_hashes(min_words: int, body) -> Column:
+    """``body(words, shingles, fingerprint)`` of the text: hashes, and the fingerprint of the window from a word on."""
+    size = min(SHINGLE, min_words)
+    words = F.transform(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"\S+"), F.lit(0)), lambda w: F.xxhash64(w))
+    return bound(words, lambda w: bound(
+        F.transform(positions(F.size(w) - size + 1), lambda i: F.xxhash64(F.slice(w, i, size))),
+        lambda s: body(w, s, lambda i: F.array_min(F.slice(s, i, min_words - size + 1)))))
+
+
+def fingerprints(min_words: int):
+    """The distinct fingerprints of a text; those whose words stand in it twice come twice."""
+    def body(words: Column, shingles: Column, fingerprint) -> Column:
+        found = F.array_distinct(F.transform(positions(F.size(words) - min_words + 1), fingerprint))
+        twice = bound(F.sort_array(shingles), lambda s: F.filter(s, lambda x, k: (k > 0) & (x == F.get(s, k - 1))))
+        return bound(found, lambda f: F.concat(f, F.array_intersect(f, twice)))
+    return body
+
+
+def windows_of(min_words: int):
+    """First word and hash of each window whose fingerprint is in ``_shared``."""
+    def body(words: Column, shingles: Column, fingerprint) -> Column:
+        some = F.filter(positions(F.size(words) - min_words + 1), lambda i: F.array_contains("_shared", fingerprint(i)))
+        return F.transform(some, lambda i: F.struct(
+            (i - 1).alias("at"), F.xxhash64(F.slice(words, i, min_words)).alias("window")))
+    return body
+
+
+def repeated_words(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Runs of words to delete: _key (hash of id and text) and cuts, each from ``first`` up to before ``end``."""
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("_text"), F.xxhash64("doc_id", "text").alias("_key"))
+    marks = stored(rows.select("_key", F.explode(with_hashes(min_words, fingerprints(min_words))).alias("mark")),
+                   "fingerprints")
+    shared = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
+    shared = marks.join(shared, "mark", "left_semi").groupBy("_key").agg(F.collect_set("mark").alias("_shared"))
+    windows = stored(rows.join(shared, "_key").select(
+        "_key", "doc_id", "_text", F.inline(with_hashes(min_words, windows_of(min_words)))), "repeated-windows")
+    earliest = (windows.groupBy("window").agg(F.min(F.struct("doc_id", "_text", "at")).alias("_from"), F.count("*").alias("n"))
+                .where("n > 1").select("window", "_from"))
+    other = F.struct("doc_id", "_text") != F.struct("_from.doc_id", "_from._text")
+    later = windows.join(earliest, "window").where(other | (F.col("at") >= F.col("_from.at") + min_words))
+    starts = later.groupBy("_key").agg(F.sort_array(F.collect_set("at")).alias("_at"))
+    return starts.select("_key", bound(F.col("_at"), lambda s: F.zip_with(
+        F.filter(s, lambda x, k: (k == 0) | (x > F.get(s, k - 1) + min_words)),
+        F.filter(s, lambda x, k: (k == F.size(s) - 1) | (F.get(s, k + 1) > x + min_words)),
+        lambda a, b: F.struct(a.alias("first"), (b + min_words).alias("end")))).alias("cuts"))
+
+
+def kept_lines(lines: Column, cuts: Column) -> Column:
+    """The lines without the words in ``cuts``; lines that lose all their words go."""
+    def step(a: Column, line: Column) -> Column:
+        end = a["at"] + F.regexp_count(line, F.lit(r"\S+"))
+        own = F.filter(cuts, lambda c: (c["first"] < end) & (c["end"] > a["at"]) & (end > a["at"]))
+        rest = F.filter(F.regexp_extract_all(line, F.lit(r"\s*\S+"), F.lit(0)), lambda w, k: ~F.exists(
+            own, lambda c: (c["first"] <= a["at"] + k) & (a["at"] + k < c["end"])))
+        kept = F.when(F.size(own) == 0, F.array(line)).otherwise(bound(rest, lambda r: F.when(
+            F.size(r) > 0, F.array(F.trim(F.array_join(r, "")))).otherwise(F.array().cast("array<string>"))))
+        return F.struct(end.alias("at"), F.concat(a["out"], kept).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    return F.aggregate(lines, start, step, lambda a: a["out"])
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Each document's text without the runs of ``min_words`` words or more that came before.
 
-    Earlier means a smaller doc_id (null first), or the same one and a line further up.
-    Returns doc_id, n_lines, n_removed and text.  Lines are compared without outer spaces;
-    lines without words are kept and never end a run.  Null texts stay null with one empty
-    line; rows equal in id and text count as one document.
+    Earlier means a smaller doc_id (null first), or the same one and further up.  Returns
+    doc_id, n_lines, n_removed (lines that are gone as a whole) and text.  Runs may begin and
+    end inside lines; white space between words does not matter; lines without words are kept
+    and never end a run.  Null texts stay null with one empty line; rows equal in id and text
+    count as one document.
     """
-    repeated = repeated_lines(docs, min_words).withColumnsRenamed({"doc_id": "_id", "_text": "_of"})
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("_text"))
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_key"))
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    gone = F.coalesce("lines", F.array().cast("array<int>"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-    text = F.when(F.size(gone) == 0, F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(F.col("_split"), i)), "\n"))
-    return (rows.join(repeated, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_of")), "left")
-            .withColumn("_split", lines)
-            .select("doc_id", F.size("_split").cast("long").alias("n_lines"), F.size(gone).cast("long").alias("n_removed"),
-                    text.alias("text")))
+    kept = F.when(F.col("cuts").isNotNull(), kept_lines(lines, F.col("cuts")))
+    return (rows.join(repeated_words(docs, min_words), "_key", "left")
+            .select("doc_id", "text", F.size(lines).cast("long").alias("n_lines"), kept.alias("_kept"))
+            .select("doc_id", "n_lines", F.coalesce(F.col("n_lines") - F.size("_kept"), F.lit(0)).cast("long").alias("n_removed"),
+                    F.coalesce(F.array_join("_kept", "\n"), "text").alias("text")))

@@ -99,6 +99,15 @@ def test_later_runs_of_lines_go(spark):
     assert found == {0: f"{a}\n{b}", 1: "new\nend", 2: f"{b}\n{c}", 3: "x\n", 4: b, 5: None}
 
 
+def test_repeated_runs_go_that_begin_and_end_inside_lines(spark):
+    a, b = prose(1, 70), prose(2, 49)
+    rows = table(spark, [f"one {a} two\n{b}", f"new  words {a}\nend", f"x {b} y", a.replace(" ", "\n", 1) + " more",
+                         " ".join(["la"] * 120)])
+    found = {r.doc_id: (r.n_removed, r.text) for r in lines.without_repeated_lines(rows).collect()}
+    assert found == {0: (0, f"one {a} two\n{b}"), 1: (0, "new  words\nend"), 2: (0, f"x {b} y"),
+                     3: (1, "more"), 4: (0, " ".join(["la"] * 50))}
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers; the card number is a well-known test value.
     text = "é mail a.b@c.de.f, ip 1.2.3.4 and 1.2.3.999, card 4111 1111 1111 1111, call +49 (30) 1234567."
