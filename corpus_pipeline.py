@@ -14,8 +14,10 @@ from cropwatch.llm.common import read_table, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose text has no identifiable language."""
+    """Drop documents whose text has no identifiable language; if none is labelled, those without letters."""
     model = language.train_language_model(docs)
+    if model is None:
+        return docs.where(language.has_letter())
     found = language.identify_languages(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
