@@ -298,10 +298,12 @@ def similarity_report(docs: DataFrame) -> DataFrame:
 def without_similar(docs: DataFrame) -> DataFrame:
     """Keep the first document of every group, with all its columns.
 
-    Documents without words stay.  Rows equal in id and text count as one document and stay
-    or go together.
+    Documents without words stay.  Of rows equal in id and text one stays at most.
     """
     groups = similar_groups(keyed(docs))
     gone = groups.where(F.struct("id", "part") != F.col("first")).select(F.col("id").alias("_id"), F.col("part").alias("_of"))
-    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    return docs.join(gone, (key == F.col("_id")) & (F.hash("text") == F.col("_of")), "left_anti")
+    words = F.coalesce(F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"), F.lit(False))
+    rows = docs.where(words).withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")),
+                                          "_of": F.hash("text")})
+    kept = rows.join(gone, ["_id", "_of"], "left_anti").dropDuplicates(["_id", "_of"]).drop("_id", "_of")
+    return kept.unionByName(docs.where(~words))
