@@ -13,7 +13,6 @@ HIDDEN = 12
 PART = 8                 # size of the word and of the character embedding
 TRIGRAMS = 2048          # buckets of character trigrams
 LENGTH = 32              # words in a window
-WORD_BYTES = 48          # bytes of a word that its trigrams cover at most
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -52,7 +51,7 @@ def gru_gradients(d_states: np.ndarray, u: np.ndarray, cache: list) -> tuple[np.
 
 def trigram_table(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all character trigrams of the words, in order, and where each word's begin."""
-    padded = [b"<" + w[:WORD_BYTES] + b">" for w in words]
+    padded = [b"<" + w + b">" for w in words]
     data = np.frombuffer(b"".join(padded) + b"  ", dtype=np.uint8).astype(np.uint32)
     code = ((data[:-2] << np.uint32(16)) | (data[1:-1] << np.uint32(8)) | data[2:]) * np.uint32(2654435761)
     sizes = np.array([len(p) for p in padded])

@@ -7,6 +7,7 @@ window by window, half a window apart, and its highest window counts.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,9 +22,20 @@ from cropwatch.runtime import ship_package
 STEP = LENGTH // 2
 KNOWN_WORDS = 4096       # words with an embedding of their own
 CERTAIN = 3.0            # standard errors by which a known word's log-odds must differ from 0
+WORD_BYTES = 48          # longer words, such as text without spaces, are cut into pieces
+# As many bytes as fit without cutting a UTF-8 character, or what is left.
+PIECE = re.compile(rb"(?s).{%d,%d}(?![\x80-\xBF])|.{1,%d}" % (WORD_BYTES - 3, WORD_BYTES, WORD_BYTES))
 CHUNK = 8 << 20          # bytes of text scored at once
 
 
+def short_words(text: bytes) -> list[bytes]:
+    """The words of a text, long ones as consecutive pieces."""
+    words = word_list(text)
+    if len(max(words, key=len, default=b"")) <= WORD_BYTES:
+        return words
+    return [piece for w in words for piece in PIECE.findall(w)]
+
+
 def window_rows(counts: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
     """Word positions of all windows of texts laid end to end, ``total`` as padding; windows a text.
 
@@ -40,7 +52,7 @@ def text_logits(network: Network, texts: list[bytes]) -> np.ndarray:
     """The highest window of each text; -inf for texts without words."""
     out = np.full(len(texts), -np.inf)
     for a, b in chunks([len(t) for t in texts], CHUNK):
-        lists = [word_list(t) for t in texts[a:b]]
+        lists = [short_words(t) for t in texts[a:b]]
         counts = np.array([len(x) for x in lists])
         if not counts.sum():
             continue
@@ -72,7 +84,7 @@ def word_odds(sample: DataFrame) -> dict[bytes, float]:
     """Log-odds of the words that tell the classes apart beyond chance, from documents that hold them."""
     @F.pandas_udf("array<binary>")
     def words(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted(set(word_list(t))) for t in texts])
+        return pd.Series([sorted(set(short_words(t))) for t in texts])
 
     totals = sample.groupBy().agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).first()
     toxic, clean = totals["t"] or 0, totals["n"] - (totals["t"] or 0)
@@ -100,13 +112,13 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, most: int = 1500) -
         for batch in batches:
             rows = []
             for doc_id, text, toxic in batch[["doc_id", "text", "toxic"]].itertuples(index=False):
-                words = word_list(text)
+                words = short_words(text)
                 weight = np.cumsum([0.0] + [max(odds.get(w, 0.0), 0.0) for w in words])
                 starts = np.arange(0, max(len(words) - LENGTH, 0) + 1, STEP // 2)
                 sums = weight[np.minimum(starts + LENGTH, len(words))] - weight[starts]
                 for s in {int(starts[sums.argmax()])} | ({int(starts[doc_id % len(starts)])} if not toxic else set()):
                     if words:
-                        rows.append((doc_id, s, toxic, [w[:64] for w in words[s:s + LENGTH]]))
+                        rows.append((doc_id, s, toxic, words[s:s + LENGTH]))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "toxic", "words"])
 
     windows = (sample.mapInPandas(pick, "doc_id long, start long, toxic int, words array<binary>")
