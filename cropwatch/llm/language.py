@@ -25,6 +25,11 @@ BATCH = 256            # texts in one matrix product
 LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else 0x20 if b < 0x41 or 0x5A < b < 0x61 or 0x7A < b < 0x80 else b
               for b in range(256))
 UNKNOWN = "und"
+# Least kernel value with the nearest landmark for a text in a learned language.  Of 10,000 labelled
+# texts those with SHORT n-grams or more had at least 0.32, shorter ones 0.13; encoded data and random
+# letters had at most 0.27.
+FAMILIAR, FAMILIAR_SHORT = 0.29, 0.1
+SHORT = 64
 
 
 def presence(texts: list[bytes]) -> np.ndarray:
@@ -45,8 +50,12 @@ class LanguageModel:
     landmarks: np.ndarray    # (BUCKETS, landmarks), each column of unit length
     weights: np.ndarray      # (landmarks, languages)
 
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        return kernel(presence(texts), self.landmarks) @ self.weights
+    def scores(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of each text by language, and whether it is like any learned text at all."""
+        bits = presence(texts)
+        near = kernel(bits, self.landmarks)
+        least = np.where(bits.sum(axis=1) < SHORT, FAMILIAR_SHORT, FAMILIAR)
+        return near @ self.weights, near.max(axis=1) >= least
 
 
 def kernel(bits: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
@@ -108,7 +117,8 @@ def has_letter(name: str = "text"):
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add ``lang_pred`` and ``lang_score`` (0 to 1) from the text alone.
 
-    Null texts and texts without a letter, or all texts without a model, get ``und`` and 0.
+    Null texts, texts without a letter and texts unlike all that the model learned from, or all
+    texts without a model, get ``und`` and 0.
     All input columns are kept; inputs with these two names are replaced.
     """
     ship_package(docs.sparkSession)
@@ -120,9 +130,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         for batch in batches:
             texts, names, scores = batch.tolist(), [], []
             for a in range(0, len(texts), BATCH):
-                s = model.scores(texts[a:a + BATCH])
-                names += [model.languages[k] for k in s.argmax(axis=1)]
-                scores += np.clip((s.max(axis=1) + 1) / 2, 0, 1).tolist()
+                s, familiar = model.scores(texts[a:a + BATCH])
+                names += [model.languages[k] if f else UNKNOWN for k, f in zip(s.argmax(axis=1), familiar)]
+                scores += np.where(familiar, np.clip((s.max(axis=1) + 1) / 2, 0, 1), 0).tolist()
             yield pd.DataFrame({"lang": names, "score": scores})
 
     rows = docs.drop("lang_pred", "lang_score")
