@@ -77,14 +77,16 @@ def repeated_words(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 def kept_lines(lines: Column, cuts: Column) -> Column:
     """The lines without the words in ``cuts``; lines that lose all their words go."""
-    def step(a: Column, line: Column) -> Column:
-        end = a["at"] + F.regexp_count(line, F.lit(r"\S+"))
-        own = F.filter(cuts, lambda c: (c["first"] < end) & (c["end"] > a["at"]) & (end > a["at"]))
+    def cut(line: Column, at: Column, own: Column) -> Column:
         rest = F.filter(F.regexp_extract_all(line, F.lit(r"\s*\S+"), F.lit(0)), lambda w, k: ~F.exists(
-            own, lambda c: (c["first"] <= a["at"] + k) & (a["at"] + k < c["end"])))
-        kept = F.when(F.size(own) == 0, F.array(line)).otherwise(bound(rest, lambda r: F.when(
+            own, lambda c: (c["first"] <= at + k) & (at + k < c["end"])))
+        return F.when(F.size(own) == 0, F.array(line)).otherwise(bound(rest, lambda r: F.when(
             F.size(r) > 0, F.array(F.trim(F.array_join(r, "")))).otherwise(F.array().cast("array<string>"))))
-        return F.struct(end.alias("at"), F.concat(a["out"], kept).alias("out"))
+
+    def step(a: Column, line: Column) -> Column:
+        return bound(a["at"] + F.regexp_count(line, F.lit(r"\S+")), lambda end: bound(
+            F.filter(cuts, lambda c: (c["first"] < end) & (c["end"] > a["at"]) & (end > a["at"])),
+            lambda own: F.struct(end.alias("at"), F.concat(a["out"], cut(line, a["at"], own)).alias("out"))))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
     return F.aggregate(lines, start, step, lambda a: a["out"])
