@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropwatch.llm import decontamination, hilbert, language, lines, mixing, passages, privacy, similarity, topk
+from cropwatch.llm import decontamination, hilbert, language, lines, mixing, passages, phrases, privacy, similarity, tokens, topk
 from cropwatch.llm import toxicity as toxic
 from cropwatch.llm.common import read_table
 
@@ -59,3 +61,14 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic."""
     return toxic.toxicity_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most closely."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Token counts and digests of all documents, encoded and decoded; by default with a vocabulary in TOKENIZER_DIR."""
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return tokens.token_report(read_table(spark, data_dir, "documents"), ranks_file)
