@@ -21,7 +21,7 @@ from cropwatch.runtime import ship_package
 
 # A-Z to lower case, tabs to spaces, and signs that no phrase goes across to line breaks.
 PLAIN = bytes(b + 32 if 0x41 <= b <= 0x5A else 0x20 if b == 9 else 10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
-CHUNK = 8 << 20                  # bytes of text whose phrases a task counts at once
+CHUNK = 1 << 20                  # bytes of text whose phrases a task counts at once
 EXACT = "decimal(38,0)"          # holds products of three counts
 
 
