@@ -14,11 +14,14 @@ their own projection; Spark does not share subexpressions across the branches of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Day and month of one or two digits, four-digit year, H:mm with optional :ss.
 DMY_LAYOUT = r"^\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{2}(:\d{2})?$"
+DATE_ORDERS = ("day-first", "month-first", "year-first")
 YMD_LAYOUT = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}(:\d{2})?$"
 
 
@@ -34,20 +37,24 @@ def _numbers(text: Column) -> Column:
     return F.transform(F.split(text, "[- :]"), lambda x: x.cast("int"))
 
 
-def _assemble(layout: Column, nums: Column) -> Column:
+def _stamps(layout: Column, nums: Column) -> dict[str, Column]:
+    """The time that the numbers name in each date order, NULL where they name none."""
     def num(i: int) -> Column:
         return F.try_element_at(nums, F.lit(i + 1))
 
     second = F.coalesce(num(5), F.lit(0))
 
-    def stamp(y: Column, mo: Column, d: Column) -> Column:
-        valid_time = (num(3) <= 23) & (num(4) <= 59) & (second <= 59)
+    def stamp(wanted: int, y: Column, mo: Column, d: Column) -> Column:
+        valid_time = (layout == wanted) & (num(3) <= 23) & (num(4) <= 59) & (second <= 59)
         return F.when(valid_time, F.try_make_timestamp_ntz(y, mo, d, num(3), num(4), second))
 
-    day_first = stamp(num(2), num(1), num(0))
-    month_first = stamp(num(2), num(0), num(1))
-    iso = stamp(num(0), num(1), num(2))
-    return F.when(layout == 1, F.coalesce(day_first, month_first)).when(layout == 2, iso)
+    return {"day-first": stamp(1, num(2), num(1), num(0)), "month-first": stamp(1, num(2), num(0), num(1)),
+            "year-first": stamp(2, num(0), num(1), num(2))}
+
+
+def _assemble(layout: Column, nums: Column, orders: Sequence[str] = DATE_ORDERS) -> Column:
+    stamps = _stamps(layout, nums)
+    return F.coalesce(*[stamps[order] for order in orders])
 
 
 def parse_reading_time(raw: Column) -> Column:
@@ -56,12 +63,25 @@ def parse_reading_time(raw: Column) -> Column:
     return _assemble(_layout(text), _numbers(text))
 
 
-def with_reading_time(df: DataFrame, raw: str = "ts_raw", out: str = "ts") -> DataFrame:
-    """Add ``out``, the parsed reading time of column ``raw``, computing each part once."""
-    staged = (df.withColumn("_tt", normalised_time_text(F.col(raw)))
-              .withColumn("_tl", _layout(F.col("_tt")))
-              .withColumn("_tn", F.when(F.col("_tl").isNotNull(), _numbers(F.col("_tt")))))
-    return staged.withColumn(out, _assemble(F.col("_tl"), F.col("_tn"))).drop("_tt", "_tl", "_tn")
+def _staged(df: DataFrame, raw: str) -> DataFrame:
+    return (df.withColumn("_tt", normalised_time_text(F.col(raw)))
+            .withColumn("_tl", _layout(F.col("_tt")))
+            .withColumn("_tn", F.when(F.col("_tl").isNotNull(), _numbers(F.col("_tt")))))
+
+
+def with_reading_time(df: DataFrame, raw: str = "ts_raw", out: str = "ts",
+                      orders: Sequence[str] = DATE_ORDERS) -> DataFrame:
+    """Add ``out``, the parsed reading time of column ``raw``, computing each part once.
+
+    ``orders`` names the date orders to try, the first that fits wins.
+    """
+    return _staged(df, raw).withColumn(out, _assemble(F.col("_tl"), F.col("_tn"), orders)).drop("_tt", "_tl", "_tn")
+
+
+def with_times_by_order(df: DataFrame, raw: str = "ts_raw", out: str = "times") -> DataFrame:
+    """Add the struct ``out`` with the time of column ``raw`` in each date order, NULL where it names none."""
+    times = [time.alias(order.replace("-", "_")) for order, time in _stamps(F.col("_tl"), F.col("_tn")).items()]
+    return _staged(df, raw).withColumn(out, F.struct(*times)).drop("_tt", "_tl", "_tn")
 
 
 def nan_to_null(c: Column) -> Column:

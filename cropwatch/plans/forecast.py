@@ -8,6 +8,7 @@ warning and critical levels for ``streak`` days.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from cropwatch.operators import cleaning, daily as daily_ops, metrics, trend as
 from cropwatch.operators.ordering import order_readings
 from cropwatch.plans.readings import daily_frame, typed_readings
 from cropwatch.plans.sql_parts import DAILY_CHAIN, TREND, curve_cte, levels_cte, with_ctes
-from cropwatch.runtime import materialize, round_doubles, work_dir
+from cropwatch.runtime import materialize, path_exists, round_doubles, work_dir
 from cropwatch.sources.results_store import ResultStore, new_run_id
 from cropwatch.sources.tables import load_table
 
@@ -309,6 +310,81 @@ def resume_forecast_after_stop_job(spark: SparkSession, data_dir: str, out_path:
 RESUME_FORECAST_AFTER_STOP_SQL = SPOILAGE_FORECAST_SQL
 
 
+def crossing_forecast_backtest_job(spark: SparkSession, data_dir: str,
+                                   cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
+    """Every session's spoilage forecast as of each of its days, beside the day the gas really got there."""
+    return trend_ops.replayed_crossings(materialize(daily_frame(spark, data_dir)), cfg)
+
+
+CROSSING_FORECAST_BACKTEST_SQL = with_ctes(*DAILY_CHAIN, levels_cte()) + """,
+fits AS (
+  SELECT store, session, date AS as_of, count(*) OVER w AS known_days, first_value(avg_gas) OVER w AS g0,
+    regr_slope(ln(greatest(avg_gas, 1e-9)), CAST(day_index AS DOUBLE)) OVER w AS b
+  FROM daily
+  WINDOW w AS (PARTITION BY store, session ORDER BY day_index ROWS UNBOUNDED PRECEDING)),
+ahead AS (
+  SELECT store, session, as_of, level, min(day) AS forecast_day
+  FROM fits, levels, range(0, 179) AS days(day)
+  WHERE known_days > 1 AND g0 * exp(b * day) >= threshold AND g0 * exp(b * (day + 1)) >= threshold
+    AND g0 * exp(b * (day + 2)) >= threshold
+  GROUP BY ALL),
+streaks AS (
+  SELECT store, session, level, day_index,
+    sum(CASE WHEN avg_gas >= threshold THEN 1 ELSE 0 END) OVER (
+      PARTITION BY store, session, level ORDER BY day_index ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS ok
+  FROM daily, levels),
+seen AS (SELECT store, session, level, min(day_index) AS observed_day FROM streaks WHERE ok = 3 GROUP BY ALL)
+SELECT store, session, level, as_of, threshold, known_days, CAST(forecast_day AS INTEGER) AS forecast_day, observed_day,
+  CAST(forecast_day - observed_day AS INTEGER) AS error_days
+FROM fits CROSS JOIN levels LEFT JOIN ahead USING (store, session, as_of, level) LEFT JOIN seen USING (store, session, level)
+WHERE known_days > 1"""
+
+
+def refresh_forecasts(store: ResultStore, typed: DataFrame, cfg: ForecastConfig = ForecastConfig(),
+                      cleaning_cfg: CleaningConfig = CleaningConfig()) -> str:
+    """Forecast the sessions whose readings differ from those of their stored run; leave the others alone.
+
+    The store keeps, per session, how many readings a run saw and a digest of them that doesn't
+    depend on their order.  Returns the run id; the sessions it forecast are its rows of ``inputs``.
+    """
+    run_id = new_run_id()
+    digest = F.bit_xor(F.xxhash64("source_file", "seq", "ts", "temp", "hum", "gas"))
+    inputs = typed.groupBy(*SESSION_KEYS).agg(F.count(F.lit(1)).alias("readings"), digest.alias("digest"))
+    if path_exists(typed.sparkSession, store.path("inputs")):
+        inputs = inputs.join(store.current("inputs"), [*SESSION_KEYS, "readings", "digest"], "left_anti")
+    store.append("inputs", inputs, run_id)
+    changed = store.of_run("inputs", run_id).select(*SESSION_KEYS)
+    if changed.limit(1).count() or not path_exists(typed.sparkSession, store.path("crossings")):
+        run_forecast_batch(store, typed.join(changed, list(SESSION_KEYS), "left_semi"), cfg, cleaning_cfg, run_id)
+    return run_id
+
+
+def refresh_forecasts_job(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 7, 1),
+                          out_path: str | None = None, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
+    """Forecast what was received before ``cutoff`` (UTC), then again only the sessions that later lines touch.
+
+    Returns the crossing days of all sessions, with those of the first run beside them.
+    """
+    store = ResultStore(spark, out_path or work_dir(spark, "refreshed_forecasts"))
+    typed = typed_readings(spark, data_dir)
+    first = refresh_forecasts(store, typed.where(F.col("received_at") < F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz")), cfg)
+    second = refresh_forecasts(store, typed, cfg)
+    levels = [*SESSION_KEYS, "level"]
+    touched = store.of_run("inputs", second).select(*SESSION_KEYS, F.lit(True).alias("refreshed"))
+    now = store.current("crossings")
+    before = store.of_run("crossings", first).select(*levels, F.col("day").alias("previous_day"), F.col("date").alias("previous_date"))
+    return round_doubles(now.join(touched, list(SESSION_KEYS), "left").join(before, levels, "left").select(
+        *CROSSING_COLUMNS, F.coalesce("refreshed", F.lit(False)).alias("refreshed"), "previous_day", "previous_date"))
+
+
+REFRESH_FORECASTS_SQL = f"""
+WITH present AS ({SPOILAGE_FORECAST_SQL}),
+earlier AS ({SPOILAGE_FORECAST_SQL.replace("FROM sensor_readings)", "FROM sensor_readings WHERE received_at < TIMESTAMP '2026-07-01')")}),
+touched AS (SELECT DISTINCT store, session FROM sensor_readings WHERE received_at >= TIMESTAMP '2026-07-01')
+SELECT p.*, t.store IS NOT NULL AS refreshed, e.day AS previous_day, e.date AS previous_date
+FROM present p LEFT JOIN touched t USING (store, session) LEFT JOIN earlier e USING (store, session, level)"""
+
+
 def trend_fit_residuals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each session's observed daily gas lies from its fitted exponential trend."""
     daily = daily_frame(spark, data_dir)

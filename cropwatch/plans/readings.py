@@ -12,7 +12,7 @@ from cropwatch.operators import cleaning, daily as daily_ops
 from cropwatch.operators.ordering import order_readings
 from cropwatch.plans.sql_parts import (
     CLEAN_CHAIN, DAILY_CHAIN, FILLED, FORWARD_FILL, HARD, IQR, ORDERED, PARSED_TS, QUARTILES,
-    SPIKE, SPIKE_INPUT, TYPED, rounded, with_ctes,
+    SPIKE, SPIKE_INPUT, TIME_TEXT, TYPED, rounded, with_ctes,
 )
 from cropwatch.runtime import round_doubles, work_dir
 from cropwatch.sources import sensor
@@ -69,6 +69,43 @@ SELECT store, session, source_file, seq, ts, round(temp, 6) AS temp, round(hum,
   round(gas, 6) AS gas, received_at FROM typed"""
 
 
+def repair_upload_dates_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Find the date order of every uploaded file and write all typed readings on the dates it means.
+
+    The readings go to ``<out>/readings``; the votes behind each file's order, returned here, to ``<out>/orders``.
+    """
+    out_path = out_path or work_dir(spark, "repaired_readings")
+    raw = load_table(spark, data_dir, "sensor_readings")
+    found = sensor.upload_date_orders(raw)
+    found.write.parquet(f"{out_path}/orders")
+    orders = spark.read.schema(found.schema).parquet(f"{out_path}/orders")
+    sensor.write_typed_readings(sensor.type_readings_by_file(raw, orders), f"{out_path}/readings")
+    return orders
+
+
+REPAIR_UPLOAD_DATES_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT source_file, seq, received_at,
+    try_strptime({TIME_TEXT}, ['%d-%m-%Y %H:%M:%S', '%d-%m-%Y %H:%M']) AS d,
+    try_strptime({TIME_TEXT}, ['%m-%d-%Y %H:%M:%S', '%m-%d-%Y %H:%M']) AS m,
+    try_strptime({TIME_TEXT}, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) AS y
+  FROM sensor_readings),
+votes AS (
+  SELECT source_file, count(*) AS lines,
+    count_if(d IS NOT NULL AND (m IS NULL OR abs(epoch_us(d) - epoch_us(received_at)) < abs(epoch_us(m) - epoch_us(received_at)))) AS day_votes,
+    count_if(m IS NOT NULL AND (d IS NULL OR abs(epoch_us(m) - epoch_us(received_at)) < abs(epoch_us(d) - epoch_us(received_at)))) AS month_votes,
+    count(y) AS year_first, count_if(coalesce(d, m, y) IS NULL) AS unread,
+    count(*) FILTER (WHERE CAST(d AS DATE) <> CAST(m AS DATE)) AS two_dates
+  FROM lines GROUP BY source_file),
+orders AS (
+  SELECT *, CASE WHEN unread = lines THEN NULL WHEN year_first > day_votes + month_votes THEN 'year-first'
+                 WHEN month_votes > day_votes THEN 'month-first' ELSE 'day-first' END AS date_order
+  FROM votes)
+SELECT source_file, lines, day_votes, month_votes, year_first, unread, date_order,
+  CASE WHEN date_order = 'month-first' THEN two_dates ELSE 0 END AS misdated
+FROM orders"""
+
+
 def order_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings in session order with their 0-based position ``pos``."""
     return round_doubles(ordered_readings(spark, data_dir).select(

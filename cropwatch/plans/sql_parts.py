@@ -21,7 +21,8 @@ def rounded(expr: str, places: int = 6) -> str:
 TIME_FORMATS = ("'%d-%m-%Y %H:%M:%S'", "'%d-%m-%Y %H:%M'", "'%m-%d-%Y %H:%M:%S'",
                 "'%m-%d-%Y %H:%M'", "'%Y-%m-%d %H:%M:%S'", "'%Y-%m-%d %H:%M'")
 
-PARSED_TS = (f"try_strptime(replace(trim(ts_raw, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '/', '-'), [{', '.join(TIME_FORMATS)}])")
+TIME_TEXT = "replace(trim(ts_raw, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '/', '-')"
+PARSED_TS = f"try_strptime({TIME_TEXT}, [{', '.join(TIME_FORMATS)}])"
 
 TYPED = f"""typed AS (
   SELECT store, session, source_file, seq, {PARSED_TS} AS ts,

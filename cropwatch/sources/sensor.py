@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropwatch.config import CHANNELS, DEFAULT_LIMITS
-from cropwatch.functions.timeparse import nan_to_null, with_reading_time
+from cropwatch.functions.timeparse import nan_to_null, with_reading_time, with_times_by_order
 
 SESSION_KEYS = ("store", "session")
 LINE_KEYS = ("source_file", "seq")
@@ -35,6 +35,47 @@ def type_readings(raw: DataFrame) -> DataFrame:
     )
 
 
+def upload_date_orders(raw: DataFrame) -> DataFrame:
+    """Which date order each uploaded file writes its reading times in, from the votes of all its lines.
+
+    A line such as 04-07-2026 names two dates.  It votes for the one nearer to the time at which it
+    was received, so a few lines past the 12th of a month are not needed to tell.  ``misdated`` counts
+    the lines of month-first files that reading line by line puts on another date.
+    """
+    times = (with_times_by_order(raw.select(*LINE_KEYS, "ts_raw", "received_at")).dropDuplicates(list(LINE_KEYS))
+             .select("source_file", "times.*", F.col("received_at").cast("timestamp_ntz").alias("_at")))
+    day, month = F.col("day_first"), F.col("month_first")
+
+    def distance(time: Column) -> Column:
+        return F.abs(F.timestamp_diff("MICROSECOND", time, F.col("_at")))
+
+    def votes(own: Column, other: Column) -> Column:
+        return F.count_if(own.isNotNull() & (other.isNull() | F.coalesce(distance(own) < distance(other), F.lit(False))))
+
+    files = times.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"), votes(day, month).alias("day_votes"), votes(month, day).alias("month_votes"),
+        F.count("year_first").alias("year_first"),
+        F.count_if(F.coalesce("day_first", "month_first", "year_first").isNull()).alias("unread"),
+        F.count_if(F.to_date(day) != F.to_date(month)).alias("_two_dates"))
+    order = (F.when(F.col("unread") == F.col("lines"), F.lit(None))
+             .when(F.col("year_first") > F.col("day_votes") + F.col("month_votes"), "year-first")
+             .when(F.col("month_votes") > F.col("day_votes"), "month-first").otherwise("day-first"))
+    return (files.withColumn("date_order", order)
+            .withColumn("misdated", F.when(F.col("date_order") == "month-first", F.col("_two_dates")).otherwise(0))
+            .drop("_two_dates"))
+
+
+def type_readings_by_file(raw: DataFrame, orders: DataFrame) -> DataFrame:
+    """Typed readings, each file read in its ``date_order``; lines that it doesn't fit take the first order that does."""
+    t = F.col("times")
+    usual = F.coalesce(t["day_first"], t["month_first"], t["year_first"])
+    ts = F.when(F.col("date_order") == "month-first", F.coalesce(t["month_first"], usual)).otherwise(usual)
+    rows = with_times_by_order(raw).join(orders.select("source_file", "date_order"), "source_file", "left")
+    return rows.select("store", "session", "source_file", "seq", ts.alias("ts"),
+                       *[nan_to_null(F.col(c)).alias(c) for c in CHANNELS],
+                       F.col("received_at").cast("timestamp_ntz").alias("received_at"))
+
+
 def write_typed_readings(typed: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write typed readings as Parquet partitioned by store and session.
 
