@@ -342,18 +342,12 @@ WHERE known_days > 1"""
 
 def refresh_forecasts(store: ResultStore, typed: DataFrame, cfg: ForecastConfig = ForecastConfig(),
                       cleaning_cfg: CleaningConfig = CleaningConfig()) -> str:
-    """Forecast the sessions whose readings differ from those of their stored run; leave the others alone.
+    """Forecast the sessions whose readings or settings differ from those of their stored run; leave the others alone.
 
-    The store keeps, per session, how many readings a run saw and a digest of them that doesn't
-    depend on their order.  Returns the run id; the sessions it forecast are its rows of ``inputs``.
+    Returns the run id; the sessions it forecast are its rows of the store's table ``inputs``.
     """
     run_id = new_run_id()
-    digest = F.bit_xor(F.xxhash64("source_file", "seq", "ts", "temp", "hum", "gas"))
-    inputs = typed.groupBy(*SESSION_KEYS).agg(F.count(F.lit(1)).alias("readings"), digest.alias("digest"))
-    if path_exists(typed.sparkSession, store.path("inputs")):
-        inputs = inputs.join(store.current("inputs"), [*SESSION_KEYS, "readings", "digest"], "left_anti")
-    store.append("inputs", inputs, run_id)
-    changed = store.of_run("inputs", run_id).select(*SESSION_KEYS)
+    changed = store.claim_changed(typed, run_id, f"{cfg} {cleaning_cfg}")
     if changed.limit(1).count() or not path_exists(typed.sparkSession, store.path("crossings")):
         run_forecast_batch(store, typed.join(changed, list(SESSION_KEYS), "left_semi"), cfg, cleaning_cfg, run_id)
     return run_id

@@ -4,6 +4,8 @@ the pooled MLlib models, and the full forecasting run that saves every table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +16,23 @@ from cropwatch.config import (
     FEATURE_COLUMNS, GRADIENT_BOOST, RANDOM_FOREST, BoostingConfig, CleaningConfig, EvaluationConfig,
     ForecastConfig, ForestConfig,
 )
-from cropwatch.operators import cleaning, daily as daily_ops, ensembles, metrics, trend as trend_ops
+from cropwatch.operators import cleaning, daily as daily_ops, ensembles, metrics, trend as trend_ops, validation
 from cropwatch.operators import trees as T
 from cropwatch.operators.ordering import order_readings
 from cropwatch.plans.readings import daily_frame, typed_readings
-from cropwatch.runtime import materialize, round_doubles, ship_package, spread, work_dir
+from cropwatch.runtime import materialize, path_exists, round_doubles, ship_package, spread, work_dir
 from cropwatch.sources.results_store import ResultStore, new_run_id
 
 SESSION_KEYS = ("store", "session")
 
 
+ENSEMBLES = (validation.Forest(), validation.Boosting())
+
+
+def _all_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_ops.daily_features(daily_frame(spark, data_dir))
+
+
 def eligible_features(spark: SparkSession, data_dir: str, min_rows: int = 3) -> DataFrame:
     """Daily features of the sessions with enough days to train."""
     feats = daily_ops.daily_features(daily_frame(spark, data_dir))
@@ -67,6 +76,26 @@ def loo_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_doubles(ensembles.predictions_from_parts(parts))
 
 
+def next_day_forecast_validation_job(spark: SparkSession, data_dir: str,
+                                     features: Sequence[str] = validation.KNOWN_BEFORE,
+                                     models: Sequence[validation.Model] = ENSEMBLES) -> DataFrame:
+    """Predict each session day from models that know earlier days only, with what is known the day before."""
+    return validation.held_out_predictions(materialize(_all_features(spark, data_dir)), models, features)
+
+
+def next_day_gas_forecast_job(spark: SparkSession, data_dir: str, features: Sequence[str] = validation.KNOWN_BEFORE,
+                              models: Sequence[validation.Model] = (*ENSEMBLES, validation.Linear())) -> DataFrame:
+    """Tomorrow's mean gas of every session by each model, and which one predicted the past days best."""
+    daily = materialize(daily_frame(spark, data_dir))
+    ahead = validation.next_day_features(daily)
+    feats = daily_ops.daily_features(ahead)
+    found = materialize(validation.held_out_predictions(feats, models, features))
+    dates = ahead.select(*SESSION_KEYS, "day_index", "date")
+    tested, future = found.where("y is not null"), found.where("y is null")
+    chosen = validation.best_models(tested, future.join(dates, [*SESSION_KEYS, "day_index"]), models)
+    return chosen.select(*SESSION_KEYS, "model", "date", "tested_days", "mae", "y_hat", "chosen")
+
+
 def feature_importances_job(spark: SparkSession, data_dir: str, cfg: ForestConfig = ForestConfig(),
                             min_rows: int = 3) -> DataFrame:
     """Ranked impurity importances of each session's full-data forest; zeros when untrained."""
@@ -176,13 +205,13 @@ def pooled_gas_model_job(spark: SparkSession, data_dir: str, forest: ForestConfi
 def forecast_sessions(store: ResultStore, typed: DataFrame, forecast: ForecastConfig = ForecastConfig(),
                       cleaning_cfg: CleaningConfig = CleaningConfig(), forest: ForestConfig = ForestConfig(),
                       boosting: BoostingConfig = BoostingConfig(),
-                      evaluation: EvaluationConfig = EvaluationConfig()) -> str:
+                      evaluation: EvaluationConfig = EvaluationConfig(), run_id: str | None = None) -> str:
     """Clean, roll up, build features, validate both ensembles, fit the trend and save all.
 
     Every table is appended to ``store`` under one run id, and the sessions are
     marked finished last.  Returns the run id.
     """
-    run_id = new_run_id()
+    run_id = run_id or new_run_id()
     stages = cleaning.cleaning_stages(order_readings(typed), cleaning_cfg, typed=typed).persist()
     try:
         clean = cleaning.drop_incomplete(stages).select(*cleaning.CLEAN_COLUMNS)
@@ -223,6 +252,28 @@ def forecast_sessions(store: ResultStore, typed: DataFrame, forecast: ForecastCo
     return run_id
 
 
+def stored_forecasts(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                     names: list[tuple[str, str]] | None = None, forest: ForestConfig = ForestConfig(),
+                     boosting: BoostingConfig = BoostingConfig()) -> ResultStore:
+    """The store at ``out_path`` with a finished run of every named session, by default of all.
+
+    Only sessions without one for the same readings and settings are trained.
+    """
+    store = ResultStore(spark, out_path or work_dir(spark, "forecast_sessions"))
+    typed = typed_readings(spark, data_dir)
+    if names is not None:
+        typed = typed.join(_named(spark, names), list(SESSION_KEYS), "left_semi")
+    run_id = new_run_id()
+    missing = store.claim_changed(typed, run_id, f"{forest} {boosting}")
+    if missing.limit(1).count() or not path_exists(spark, store.path("sessions")):
+        forecast_sessions(store, typed.join(missing, list(SESSION_KEYS), "left_semi"), forest=forest, boosting=boosting, run_id=run_id)
+    return store
+
+
+def _named(spark: SparkSession, names: list[tuple[str, str]]) -> DataFrame:
+    return spark.createDataFrame([tuple(n) for n in names], "store string, session string")
+
+
 def forecast_sessions_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The full forecasting run for every session; returns the saved session rows."""
     store = ResultStore(spark, out_path or work_dir(spark, "forecast_sessions"))
@@ -242,34 +293,32 @@ def predict_sessions(store: ResultStore) -> DataFrame:
 
 
 def predict_sessions_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Run the forecasting job, then re-score its saved sessions from the stored models."""
-    store = ResultStore(spark, out_path or work_dir(spark, "forecast_sessions"))
-    forecast_sessions(store, typed_readings(spark, data_dir))
-    return round_doubles(predict_sessions(store))
+    """Re-score the saved sessions of the store at ``out_path`` with their models; train those it lacks first."""
+    return round_doubles(predict_sessions(stored_forecasts(spark, data_dir, out_path)))
 
 
-def session_detail(store: ResultStore, names: DataFrame | None = None) -> DataFrame:
-    """One nested record per session: sizes, scores, trend, crossings and importances."""
-    sessions = store.current("sessions")
-    if names is not None:
-        sessions = sessions.join(names.select(*SESSION_KEYS), list(SESSION_KEYS), "left_semi")
-    m = store.current("metrics")
-    scores = m.groupBy(*SESSION_KEYS).agg(F.map_from_entries(F.collect_list(F.struct(
-        F.concat_ws(" / ", "model", "eval_type"),
-        F.struct("n", "mae", "rmse", "r2", "reg_acc", "mape", "cls_acc")))).alias("scores"))
-    trend = store.current("trend").select(*SESSION_KEYS, F.struct("g0", "b", "doubling_time", "trend").alias("trend"))
-    cross = store.current("crossings").groupBy(*SESSION_KEYS).agg(
-        F.map_from_entries(F.collect_list(F.struct("level", F.struct("threshold", "day", "date")))).alias("crossings"))
-    imp = store.current("importances").groupBy(*SESSION_KEYS).agg(
-        F.map_from_entries(F.collect_list(F.struct("feature", "importance"))).alias("importances"))
-    return (sessions.select(*SESSION_KEYS, F.struct("raw_rows", "clean_rows", "days", "first_date",
-                                                    "ml_available").alias("sizes"))
-            .join(scores, list(SESSION_KEYS), "left").join(trend, list(SESSION_KEYS), "left")
-            .join(cross, list(SESSION_KEYS), "left").join(imp, list(SESSION_KEYS), "left"))
-
-
-def session_detail_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Run the forecasting job and return the nested detail record of every session."""
-    store = ResultStore(spark, out_path or work_dir(spark, "forecast_sessions"))
-    forecast_sessions(store, typed_readings(spark, data_dir))
-    return session_detail(store)
+def session_detail(store: ResultStore) -> DataFrame:
+    """One record per stored session: sizes, trend, crossing days, model scores and feature importances.
+
+    ``scores`` has an entry per model and evaluation type, ``importances`` one per feature, the largest
+    first; sessions without models have no scores and importances of 0.
+    """
+    keys = list(SESSION_KEYS)
+    scores = store.current("metrics").groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("model", "eval_type", "mae", "r2"))).alias("scores"))
+    order = F.struct((-F.col("importance")).alias("by"), "position", "feature", "importance")
+    ranked = F.transform(F.sort_array(F.collect_list(order)), lambda x: F.struct(x["feature"].alias("feature"), x["importance"].alias("importance")))
+    importances = store.current("importances").groupBy(*keys).agg(ranked.alias("importances"))
+    untrained = F.array(*[F.struct(F.lit(name).alias("feature"), F.lit(0.0).alias("importance")) for name in FEATURE_COLUMNS])
+    return (store.current("sessions").join(store.current("trend").select(*keys, "g0", "b", "trend"), keys, "left")
+            .join(scores, keys, "left").join(importances, keys, "left")
+            .select(*keys, "raw_rows", "clean_rows", "days", "ml_available", "g0", "b", "trend", "warning_day", "critical_day",
+                    F.coalesce("scores", F.array().cast("array<struct<model:string,eval_type:string,mae:double,r2:double>>")).alias("scores"),
+                    F.coalesce("importances", untrained).alias("importances")))
+
+
+def session_detail_job(spark: SparkSession, data_dir: str, names: list[tuple[str, str]] | None = None,
+                       out_path: str | None = None) -> DataFrame:
+    """The record of every named session, by default of all, from the store at ``out_path``; train those it lacks first."""
+    detail = session_detail(stored_forecasts(spark, data_dir, out_path, names))
+    return detail if names is None else detail.join(_named(spark, names), list(SESSION_KEYS), "left_semi")

@@ -144,6 +144,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the visible files in ``folder``, sorted; none if it doesn't exist."""
+    if not path_exists(spark, folder):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return sorted(name for name in (f.getPath().getName() for f in found) if name[0] not in "._")
+
+
+def publish_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all; fails if ``path`` exists."""
+    sc = spark.sparkContext
+    fs, conf = sc._jvm.org.apache.hadoop.fs, sc._jsc.hadoopConfiguration()
+    target = fs.Path(path)
+    part = fs.Path(target.getParent(), f".{uuid.uuid4().hex}")
+    out = part.getFileSystem(conf).create(part)
+    out.write(bytearray(text.encode()))
+    out.close()
+    rename = getattr(fs, "Options$Rename")
+    options = sc._gateway.new_array(rename, 1)
+    options[0] = rename.NONE
+    fs.FileContext.getFileContext(target.getFileSystem(conf).getUri(), conf).rename(
+        target.getFileSystem(conf).makeQualified(part), target.getFileSystem(conf).makeQualified(target), options)
+
+
 def utc_now() -> Column:
     """The present time in UTC, whatever the session's time zone."""
     return F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz")
