@@ -115,33 +115,36 @@ def has_letter(name: str = "text"):
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score`` (0 to 1) from the text alone.
+    """Add ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_familiar`` from the text alone.
 
-    Null texts, texts without a letter and texts unlike all that the model learned from, or all
-    texts without a model, get ``und`` and 0.
-    All input columns are kept; inputs with these two names are replaced.
+    Every text with a letter gets the learned language that it is most like; it is familiar if it
+    is like any learned text at all, which encoded data and unknown languages are not.  Null texts
+    and texts without a letter, or all texts without a model, get ``und``, 0 and false.
+    All input columns are kept; inputs with these three names are replaced.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, familiar boolean")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         for batch in batches:
-            texts, names, scores = batch.tolist(), [], []
+            texts, names, scores, known = batch.tolist(), [], [], []
             for a in range(0, len(texts), BATCH):
                 s, familiar = model.scores(texts[a:a + BATCH])
-                names += [model.languages[k] if f else UNKNOWN for k, f in zip(s.argmax(axis=1), familiar)]
-                scores += np.where(familiar, np.clip((s.max(axis=1) + 1) / 2, 0, 1), 0).tolist()
-            yield pd.DataFrame({"lang": names, "score": scores})
+                names += [model.languages[k] for k in s.argmax(axis=1)]
+                scores += np.clip((s.max(axis=1) + 1) / 2, 0, 1).tolist()
+                known += familiar.tolist()
+            yield pd.DataFrame({"lang": names, "score": scores, "familiar": known})
 
-    rows = docs.drop("lang_pred", "lang_score")
+    rows = docs.drop("lang_pred", "lang_score", "lang_familiar")
     if model is None:
-        return rows.withColumns({"lang_pred": F.lit(UNKNOWN), "lang_score": F.lit(0.0)})
+        return rows.withColumns({"lang_pred": F.lit(UNKNOWN), "lang_score": F.lit(0.0), "lang_familiar": F.lit(False)})
     read = has_letter()
     return (rows.withColumn("_found", identify(text_bytes()))
             .withColumns({"lang_pred": F.when(read, F.col("_found.lang")).otherwise(UNKNOWN),
-                          "lang_score": F.when(read, F.col("_found.score")).otherwise(0.0)}).drop("_found"))
+                          "lang_score": F.when(read, F.col("_found.score")).otherwise(0.0),
+                          "lang_familiar": read & F.col("_found.familiar")}).drop("_found"))
 
 
 def language_report(docs: DataFrame) -> DataFrame:

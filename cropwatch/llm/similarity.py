@@ -303,7 +303,8 @@ def without_similar(docs: DataFrame) -> DataFrame:
     groups = similar_groups(keyed(docs))
     gone = groups.where(F.struct("id", "part") != F.col("first")).select(F.col("id").alias("_id"), F.col("part").alias("_of"))
     words = F.coalesce(F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"), F.lit(False))
-    rows = docs.where(words).withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")),
-                                          "_of": F.hash("text")})
-    kept = rows.join(gone, ["_id", "_of"], "left_anti").dropDuplicates(["_id", "_of"]).drop("_id", "_of")
+    rows = docs.where(words).select(F.struct("*").alias("document")).withColumns({
+        "_id": F.coalesce(F.col("document.doc_id").cast("long"), F.xxhash64("document.text")),
+        "_of": F.hash("document.text")})
+    kept = rows.join(gone, ["_id", "_of"], "left_anti").dropDuplicates(["_id", "_of"]).select("document.*")
     return kept.unionByName(docs.where(~words))
