@@ -18,8 +18,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model = language.train_language_model(docs)
     if model is None:
         return docs.where(language.has_letter())
-    found = language.identify_languages(docs, model)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    return language.identify_languages(rows, model).where("lang_familiar").select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,8 +29,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontamination.find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return found.where(F.col("passages.n_hit") == 0).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text")
+    found = decontamination.find_benchmark_passages(rows, read_table(spark, data_dir, "benchmark"))
+    return found.where(F.col("passages.n_hit") == 0).select("document.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
