@@ -65,7 +65,8 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_bytes().alias("text"))
     found = texts.mapInArrow(count, "lang string, size int, phrase string, a long")
-    counts = stored(found.groupBy("lang", "size", "phrase").agg(F.sum("a").alias("a"))
+    # Most phrases are rare, so adding up once more before the shuffle would only cost time.
+    counts = stored(found.repartition("lang", "size", "phrase").groupBy("lang", "size", "phrase").agg(F.sum("a").alias("a"))
                     .where((F.col("a") >= least) | (F.col("size") == 0)), "frequent-phrases")
     return counts.where("size > 0").join(counts.where("size = 0").select("lang", F.col("a").alias("n")), "lang")
 
