@@ -340,14 +340,20 @@ def response_surface_job(spark: SparkSession, data_dir: str, cfg: DesignConfig =
 
 
 def optimise_designs_job(spark: SparkSession, data_dir: str, cfg: DesignConfig = DesignConfig()) -> DataFrame:
-    """The design search per study: optimum inputs, predictions, score and fit quality."""
+    """The design search per study: optimum inputs, predictions, score and fit quality.
+
+    A study with an output that no surrogate fits keeps its row, without an optimum; ``unfit_outputs`` names them.
+    """
     search = design_search(spark, data_dir, cfg)
     loo = gp.surrogate_loo_r2(search.designs_n, cfg)
     quality = loo.groupBy("study").agg(F.min("loo_r2").alias("min_loo_r2"),
                                        F.count_if(F.col("loo_r2") > 0.85).alias("good_outputs"))
     flags = ops.reliability_flags(search.best).groupBy("study").agg(F.first("overall").alias("uncertainty"))
     n = search.designs.groupBy("study").agg(F.count(F.lit(1)).alias("n_designs"))
-    return round_doubles(search.best.join(n, "study").join(quality, "study", "left").join(flags, "study", "left"))
+    unfit = search.models.groupBy("study").agg(F.sort_array(F.collect_set(
+        F.when(F.col("status") != "ok", F.col("output")))).alias("unfit_outputs"))
+    optimum = unfit.select("study").join(search.best, "study", "left")
+    return round_doubles(optimum.join(n, "study").join(quality, "study", "left").join(flags, "study", "left").join(unfit, "study"))
 
 
 def export_optimum(search: SearchTables, settings: DataFrame, out_path: str) -> DataFrame:
