@@ -34,7 +34,7 @@ def _layout(text: Column) -> Column:
 
 
 def _numbers(text: Column) -> Column:
-    return F.transform(F.split(text, "[- :]"), lambda x: x.cast("int"))
+    return F.transform(F.split(text, "[- :]"), lambda x: x.try_cast("int"))
 
 
 def _stamps(layout: Column, nums: Column) -> dict[str, Column]:
