@@ -50,3 +50,10 @@ def test_scores_are_exact_beyond_64_bits(spark):
     cut = phrases.weakest_cut(F.col("a"), F.array("l"), F.array("r"), 2)
     row = spark.createDataFrame([(a, left, right)], "a long, l long, r long").select(cut.alias("cut")).first()
     assert row.cut.score == 10 ** 6 * a * a // (left * right)
+
+
+def test_longer_phrases_with_a_rare_part_are_not_counted(spark):
+    often = spark.createDataFrame([("to bé",), ("bé or",)], "phrase string")
+    texts = ["to bé or no. bé or. to bé\nor to bé or".encode()]
+    [(size, found, times)] = phrases.sorted_counts(texts, range(3, 4), phrases.phrase_bitmap(often))
+    assert (size, found.to_pylist(), times.tolist()) == (3, ["to bé or".encode()], [2])
