@@ -1,11 +1,13 @@
 """Delete runs of words that an earlier document, or an earlier part of the same, has too.
 
 Winnowing over word hashes.  Every run of ``min_words`` words is a window, and the smallest
-hash of a few consecutive words in it is its fingerprint.  Equal windows have equal
-fingerprints, and neighbouring windows mostly share theirs, so fingerprints are few.  Only
-windows whose fingerprint stands in two places can repeat; those are compared as a whole, and
-all words of a window that stood before are deleted.  Repeated runs thus go from their first
-word to their last, wherever lines begin and end.  Everything runs on built-in functions.
+hash of a few consecutive words in it is its fingerprint.  Neighbouring windows mostly share
+theirs, so a text is a row of stretches with one fingerprint each, about one for 20 words.
+Equal windows have equal fingerprints, so joining the stretches by fingerprint finds every
+repeated run.  Where all stretches of a fingerprint are equal from their first word to their
+last, they match as a whole.  The others hold the ends of runs; only there are windows compared
+one by one, which extends each match to its first and last word, wherever lines begin and end.
+Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -28,51 +30,81 @@ def positions(last: Column) -> Column:
     return F.when(last > 0, F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).otherwise(F.array().cast("array<int>"))
 
 
-def with_hashes(min_words: int, body) -> Column:
-    """``body(words, shingles, fingerprint)`` of the text: hashes, and the fingerprint of the window from a word on."""
+def word_hashes() -> Column:
+    return F.transform(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"\S+"), F.lit(0)), lambda w: F.xxhash64(w))
+
+
+def sliding(values: Column, width: int, combine, body, span: int = 1) -> Column:
+    """``body`` of the values, each combined with the ``width`` - 1 after it, by doubling the span combined."""
+    if span == width:
+        return body(values)
+    more = min(span, width - span)
+    return bound(F.zip_with(values, F.slice(values, more + 1, F.size(values)), combine),
+                 lambda v: sliding(v, width, combine, body, span + more))
+
+
+def stretches(min_words: int) -> Column:
+    """Runs of windows with one fingerprint: its hash, the first window, their number and a hash of all their words."""
     size = min(SHINGLE, min_words)
-    words = F.transform(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"\S+"), F.lit(0)), lambda w: F.xxhash64(w))
-    return bound(words, lambda w: bound(
-        F.transform(positions(F.size(w) - size + 1), lambda i: F.xxhash64(F.slice(w, i, size))),
-        lambda s: body(w, s, lambda i: F.array_min(F.slice(s, i, min_words - size + 1)))))
 
+    def runs(words: Column, marks: Column) -> Column:
+        count = F.size(words) - min_words + 1
+        firsts = F.filter(positions(count), lambda i: (i == 1) | (F.get(marks, i - 1) != F.get(marks, i - 2)))
+
+        def stretch(i: Column, following: Column) -> Column:
+            windows = F.coalesce(following, count + 1) - i
+            return F.struct(F.get(marks, i - 1).alias("mark"), (i - 1).alias("first"), windows.alias("windows"),
+                            F.xxhash64(F.slice(words, i, windows + min_words - 1)).alias("span"))
+        return bound(firsts, lambda f: F.zip_with(f, F.slice(f, 2, F.size(f)), stretch))
 
-def fingerprints(min_words: int):
-    """The distinct fingerprints of a text; those whose words stand in it twice come twice."""
-    def body(words: Column, shingles: Column, fingerprint) -> Column:
-        found = F.array_distinct(F.transform(positions(F.size(words) - min_words + 1), fingerprint))
-        twice = bound(F.sort_array(shingles), lambda s: F.filter(s, lambda x, k: (k > 0) & (x == F.get(s, k - 1))))
-        return bound(found, lambda f: F.concat(f, F.array_intersect(f, twice)))
-    return body
+    return bound(word_hashes(), lambda words: sliding(
+        words, size, lambda a, b: F.xxhash64(a, b),
+        lambda shingles: sliding(shingles, min_words - size + 1, lambda a, b: F.least(a, b), lambda marks: runs(words, marks))))
 
 
-def windows_of(min_words: int):
-    """First word and hash of each window whose fingerprint is in ``_shared``."""
-    def body(words: Column, shingles: Column, fingerprint) -> Column:
-        some = F.filter(positions(F.size(words) - min_words + 1), lambda i: F.array_contains("_shared", fingerprint(i)))
-        return F.transform(some, lambda i: F.struct(
-            (i - 1).alias("at"), F.xxhash64(F.slice(words, i, min_words)).alias("window")))
-    return body
+def windows_of(min_words: int) -> Column:
+    """First word and hash of each window in the stretches ``_open``."""
+    return bound(word_hashes(), lambda words: F.flatten(F.transform("_open", lambda s: F.transform(
+        F.sequence(s["first"], s["first"] + s["windows"] - 1),
+        lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at + 1, min_words)).alias("window"))))))
+
+
+def later(first: str, min_words: int) -> Column:
+    """If a place comes after ``_from``, the earliest equal one, without sharing words with it."""
+    other = F.struct("doc_id", "_text") != F.struct("_from.doc_id", "_from._text")
+    return other | (F.col(first) >= F.col(f"_from.{first}") + min_words)
 
 
 def repeated_words(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Runs of words to delete: _key (hash of id and text) and cuts, each from ``first`` up to before ``end``."""
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("_text"), F.xxhash64("doc_id", "text").alias("_key"))
-    marks = stored(rows.select("_key", F.explode(with_hashes(min_words, fingerprints(min_words))).alias("mark")),
-                   "fingerprints")
-    shared = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    shared = marks.join(shared, "mark", "left_semi").groupBy("_key").agg(F.collect_set("mark").alias("_shared"))
-    windows = stored(rows.join(shared, "_key").select(
-        "_key", "doc_id", "_text", F.inline(with_hashes(min_words, windows_of(min_words)))), "repeated-windows")
-    earliest = (windows.groupBy("window").agg(F.min(F.struct("doc_id", "_text", "at")).alias("_from"), F.count("*").alias("n"))
-                .where("n > 1").select("window", "_from"))
-    other = F.struct("doc_id", "_text") != F.struct("_from.doc_id", "_from._text")
-    later = windows.join(earliest, "window").where(other | (F.col("at") >= F.col("_from.at") + min_words))
-    starts = later.groupBy("_key").agg(F.sort_array(F.collect_set("at")).alias("_at"))
-    return starts.select("_key", bound(F.col("_at"), lambda s: F.zip_with(
-        F.filter(s, lambda x, k: (k == 0) | (x > F.get(s, k - 1) + min_words)),
-        F.filter(s, lambda x, k: (k == F.size(s) - 1) | (F.get(s, k + 1) > x + min_words)),
-        lambda a, b: F.struct(a.alias("first"), (b + min_words).alias("end")))).alias("cuts"))
+    size = min(SHINGLE, min_words)
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("_text"))
+    found = stored(rows.select("doc_id", "_text", F.inline(stretches(min_words))), "fingerprints")
+    # Stretches longer than a window's fingerprints hold theirs several times, so they may repeat themselves.
+    marks = (found.groupBy("mark").agg(
+        F.count("*").alias("_n"), F.min(F.struct("doc_id", "_text", "first")).alias("_from"),
+        ((F.min("span") != F.max("span")) | (F.max("windows") > min_words - size + 1)).alias("_mixed"))
+        .where("_n > 1 or _mixed").drop("_n"))
+    matched = stored(found.join(marks, "mark").where(F.col("_mixed") | later("first", min_words))
+                     .select("doc_id", "_text", "first", "windows", "_mixed"), "matched-stretches")
+    whole = matched.where("not _mixed").select("doc_id", "_text", "first", (F.col("first") + F.col("windows")).alias("_last"))
+
+    key = F.xxhash64("doc_id", "_text").alias("_key")
+    open_ = matched.where("_mixed").groupBy(key).agg(F.collect_set(F.struct("first", "windows")).alias("_open"))
+    windows = stored(rows.withColumn("_key", key).join(open_, "_key")
+                     .select("doc_id", "_text", F.inline(windows_of(min_words))), "windows-at-ends")
+    earliest = (windows.groupBy("window").agg(F.min(F.struct("doc_id", "_text", "at")).alias("_from"), F.count("*").alias("_n"))
+                .where("_n > 1").select("window", "_from"))
+    single = (windows.join(earliest, "window").where(later("at", min_words))
+              .select("doc_id", "_text", F.col("at").alias("first"), (F.col("at") + 1).alias("_last")))
+
+    # No two cuts hold the same window, so in order of their first words their ends are in order too.
+    cut = F.struct("first", (F.col("_last") + min_words - 1).alias("end"))
+    cuts = whole.unionByName(single).groupBy(key).agg(F.sort_array(F.collect_set(cut)).alias("_cuts"))
+    return cuts.select("_key", bound(F.col("_cuts"), lambda c: F.zip_with(
+        F.filter(c, lambda x, k: (k == 0) | (x["first"] > F.get(c, k - 1)["end"])),
+        F.filter(c, lambda x, k: (k == F.size(c) - 1) | (F.get(c, k + 1)["first"] > x["end"])),
+        lambda a, b: F.struct(a["first"].alias("first"), b["end"].alias("end")))).alias("cuts"))
 
 
 def kept_lines(lines: Column, cuts: Column) -> Column:
@@ -101,7 +133,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     and never end a run.  Null texts stay null with one empty line; rows equal in id and text
     count as one document.
     """
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_key"))
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", F.xxhash64("text")).alias("_key"))
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     kept = F.when(F.col("cuts").isNotNull(), kept_lines(lines, F.col("cuts")))
     return (rows.join(repeated_words(docs, min_words), "_key", "left")
