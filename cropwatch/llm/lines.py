@@ -4,8 +4,8 @@ Winnowing over word hashes.  Every run of ``min_words`` words is a window, and t
 hash of a few consecutive words in it is its fingerprint.  Neighbouring windows mostly share
 theirs, so a text is a row of stretches with one fingerprint each, about one for 20 words.
 Equal windows have equal fingerprints, so joining the stretches by fingerprint finds every
-repeated run.  Where all stretches of a fingerprint are equal from their first word to their
-last, they match as a whole.  The others hold the ends of runs; only there are windows compared
+repeated run.  Stretches that are equal from their first word to their last match as a whole.
+Different ones with the same fingerprint hold the ends of runs; only there are windows compared
 one by one, which extends each match to its first and last word, wherever lines begin and end.
 Everything runs on built-in functions.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cropwatch.llm.common import stored
 
-SHINGLE = 10           # consecutive words that are hashed together for fingerprints
+SHINGLE = 8            # consecutive words that are hashed together for fingerprints
 
 
 def bound(value: Column, body) -> Column:
@@ -80,17 +80,22 @@ def repeated_words(docs: DataFrame, min_words: int = 50) -> DataFrame:
     size = min(SHINGLE, min_words)
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("_text"))
     found = stored(rows.select("doc_id", "_text", F.inline(stretches(min_words))), "fingerprints")
-    # Stretches longer than a window's fingerprints hold theirs several times, so they may repeat themselves.
-    marks = (found.groupBy("mark").agg(
-        F.count("*").alias("_n"), F.min(F.struct("doc_id", "_text", "first")).alias("_from"),
-        ((F.min("span") != F.max("span")) | (F.max("windows") > min_words - size + 1)).alias("_mixed"))
-        .where("_n > 1 or _mixed").drop("_n"))
-    matched = stored(found.join(marks, "mark").where(F.col("_mixed") | later("first", min_words))
-                     .select("doc_id", "_text", "first", "windows", "_mixed"), "matched-stretches")
-    whole = matched.where("not _mixed").select("doc_id", "_text", "first", (F.col("first") + F.col("windows")).alias("_last"))
-
+    place = F.struct("doc_id", "_text", "first")
+    equal = stored(found.groupBy("mark", "span", "windows").agg(F.count("*").alias("_n"), F.min(place).alias("_from")),
+                   "distinct-stretches")
+    # All but the earliest of equal stretches repeat it as a whole, unless they share words with it.
+    more = stored(found.join(equal.where("_n > 1"), ["mark", "span", "windows"]).where(place != F.col("_from"))
+                  .select("doc_id", "_text", "first", "windows", later("first", min_words).alias("_whole")), "equal-stretches")
+    whole = more.where("_whole").select("doc_id", "_text", "first", (F.col("first") + F.col("windows")).alias("_last"))
+
+    # Different stretches with one fingerprint may share some windows.  Those with more windows than
+    # one place of the fingerprint can serve hold it several times, so they may repeat themselves.
+    mixed = (equal.groupBy("mark").agg(F.count("*").alias("_n"), F.max("windows").alias("_most"))
+             .where((F.col("_n") > 1) | (F.col("_most") > min_words - size + 1)).select("mark"))
+    ends = (equal.join(mixed, "mark", "left_semi").select("_from.*", "windows")
+            .unionByName(more.where("not _whole").drop("_whole")))
     key = F.xxhash64("doc_id", "_text").alias("_key")
-    open_ = matched.where("_mixed").groupBy(key).agg(F.collect_set(F.struct("first", "windows")).alias("_open"))
+    open_ = ends.groupBy(key).agg(F.collect_set(F.struct("first", "windows")).alias("_open"))
     windows = stored(rows.withColumn("_key", key).join(open_, "_key")
                      .select("doc_id", "_text", F.inline(windows_of(min_words))), "windows-at-ends")
     earliest = (windows.groupBy("window").agg(F.min(F.struct("doc_id", "_text", "at")).alias("_from"), F.count("*").alias("_n"))
