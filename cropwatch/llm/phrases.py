@@ -25,6 +25,7 @@ from cropwatch.runtime import ship_package
 PLAIN = bytes(b + 32 if 0x41 <= b <= 0x5A else 0x20 if b == 9 else 10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 CHUNK = 1 << 20                  # bytes of text whose phrases a task counts at once
 BITMAP_BITS = 27                 # log2 of the bits that mark frequent phrases: 16 MB in every task, at any input size
+PARTS = 64                       # parts of a language that are ranked by themselves first
 EXACT = "decimal(38,0)"          # holds products of three counts
 
 
@@ -172,6 +173,9 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, kept: int =
     for more in covered[1:]:
         inside = inside.unionByName(more)
     left = every.join(inside.distinct().hint("merge"), ["lang", "phrase"], "left_anti")
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    return (left.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    order = [F.desc("cut.score"), F.desc("a"), "phrase"]
+    # The best of each part first, so that no task sorts all phrases of a common language.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    best = left.withColumn("_place", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("_place") <= top)
+    return (best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= top)
             .select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
