@@ -1,6 +1,7 @@
 """Design operators on the five-design sample and hand-built studies."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cropwatch.config import DESIGN_INPUTS, DESIGN_OUTPUTS, DesignConfig
@@ -91,6 +92,20 @@ def test_latin_hypercube_has_one_point_per_stratum(spark):
     assert sorted(map(tuple, cands.collect())) == sorted(map(tuple, again.collect()))
 
 
+def test_candidates_are_ranked_by_their_hash_without_sorting_them_in_spark(spark):
+    bounds = ops.study_bounds(_settings(spark, "é"))
+    found = ops.latin_hypercube(spark.createDataFrame([("é",)], "study string"), bounds, 40, seed=7)
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = spark.range(40).withColumnRenamed("id", "candidate_id")
+    for d, (x, (lo, hi)) in enumerate(BOUNDS.items()):
+        columns = [F.lit(7), F.lit("é"), F.lit(d), F.col("candidate_id")]
+        offset = F.pmod(F.xxhash64(*columns, F.lit("offset")), F.lit(1 << 52)) / F.lit(float(1 << 52))
+        place = F.row_number().over(Window.orderBy(F.xxhash64(*columns))) - 1
+        expected = expected.withColumn(x, lo + (place + 0.001 + 0.998 * offset) / 40 * (hi - lo))
+    for got, want in zip(found.orderBy("candidate_id").collect(), expected.orderBy("candidate_id").collect()):
+        assert got[1] == want[0] and got[2:] == pytest.approx(want[1:], abs=1e-9)
+
+
 def test_gp_closed_form_and_interpolation():
     import numpy as np
 
