@@ -70,6 +70,11 @@ def test_the_surface_lies_around_the_optimum(search):
     assert points[4].avg_vel_mean == pytest.approx(best.avg_vel_mean)
 
 
+def test_points_are_made_in_the_tasks_that_predict_them(search):
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (search.candidates, design.response_surface(search, CFG))]
+    assert "Window" not in plans[0] and "Generate" not in plans[1]
+
+
 def test_three_tables_are_exported(spark, search, scratch):
     design.export_optimum(search, _settings(spark, "sample"), f"{scratch}/out")
     tables = {name: [row for path in glob.glob(f"{scratch}/out/{name}/*.csv") for row in csv.DictReader(open(path))]
