@@ -106,3 +106,13 @@ def test_unlimited_tree_fits_a_year_of_distinct_days_exactly():
     x, y = rng.normal(size=(365, 9)), rng.normal(size=365)
     grown = T.grow(x, y[None, :], np.ones((1, 365)))
     assert np.abs(T.predict(grown, x)[0] - y).max() < 1e-9
+
+
+def test_trees_on_rows_sorted_before_equal_those_on_plain_rows():
+    rng = np.random.default_rng(3)
+    x = np.round(rng.normal(size=(50, 4)), 1)
+    x[4, 2] = np.nan
+    y, w = rng.normal(size=(6, 50)), rng.integers(0, 3, size=(6, 50)).astype(float)
+    plain, shared = T.grow(x, y, w), T.grow(T.SortedRows.of(x), y, w)
+    assert all(np.array_equal(plain[name], shared[name]) for name in plain)
+    assert np.allclose(T.predict(shared, x), shared["value"][np.arange(6)[:, None], shared["leaf"]])
