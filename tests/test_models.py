@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cropwatch.config import FEATURE_COLUMNS, BoostingConfig, ForestConfig
 from cropwatch.operators import ensembles
 from cropwatch.operators import trees as T
+from cropwatch.plans import models
 
 FOREST = ForestConfig(n_trees=40)
 BOOST = BoostingConfig(n_stages=30)
@@ -116,3 +117,14 @@ def test_trees_on_rows_sorted_before_equal_those_on_plain_rows():
     plain, shared = T.grow(x, y, w), T.grow(T.SortedRows.of(x), y, w)
     assert all(np.array_equal(plain[name], shared[name]) for name in plain)
     assert np.allclose(T.predict(shared, x), shared["value"][np.arange(6)[:, None], shared["leaf"]])
+
+
+def test_fit_summary_trains_once(spark, scratch):
+    lines = [("a", "s", "f.csv", i, f"{1 + i // 4:02d}-03-2026 {10 + i % 4}:00", 30.0, 60.0, 100.0 + i) for i in range(24)]
+    table = spark.createDataFrame(lines, "store string, session string, source_file string, seq long, ts_raw string, "
+                                         "temp double, hum double, gas double")
+    table.withColumn("received_at", F.lit("2026-03-09 00:00:00").cast("timestamp_ntz")).write.parquet(f"{scratch}/sensor_readings.parquet")
+    fit = models.fit_gradient_boosting_job(spark, scratch, BoostingConfig(n_stages=5))
+    plan = fit._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInPandas" not in plan and "FileScan" not in plan
+    assert fit.first()["days"] == 6
