@@ -132,3 +132,16 @@ def test_surrogate_predictions_through_spark(spark):
                                        DesignConfig(candidates_per_task=2))
     got = {r["design_id"]: r["avg_vel_mean"] for r in at_designs.collect()}
     assert all(abs(got[i] - NOZZLE_SAMPLE[i][6]) < 1e-6 for i in range(5))
+
+
+def test_fits_side_by_side_equal_fits_alone():
+    import numpy as np
+
+    xs = np.random.default_rng(3).random((3, 6, 5))
+    xs[1, 0] = xs[1, 1]     # two designs with the same inputs have no fit without jitter
+    cfg = DesignConfig(jitter=0.0)
+    ys = [np.sin(x.sum(axis=1)) for x in xs]
+    together, alone = gp.fit_gps(list(xs), ys, cfg), [gp.fit_gp(x, y, cfg) for x, y in zip(xs, ys)]
+    assert together[1] is None and alone[1] is None
+    for i in (0, 2):
+        assert all(np.array_equal(together[i][k], alone[i][k]) for k in alone[i])

@@ -45,6 +45,19 @@ def test_the_best_candidate_has_the_highest_score(search):
     assert ops.best_candidate(tied, ["candidate_id"]).first().candidate_id == tied.agg(F.min("candidate_id")).first()[0]
 
 
+def test_tasks_return_only_the_candidates_that_decide(search):
+    ends = search.predicted(search.blocks, deviations=False, reduce=lambda points, _: ops.extreme_values(points, design.MEANS))
+    assert ends.count() == 2 * search.blocks.count()
+    assert search.ranges.collect() == ops.value_ranges(search.scored, design.MEANS).collect()
+
+
+def test_the_optimum_keeps_its_deviations(search):
+    best = search.best.first()
+    same = search.candidates.where(F.col("candidate_id") == best.candidate_id).first()
+    for y in DESIGN_OUTPUTS:
+        assert best[f"{y}_mean"] == pytest.approx(same[f"{y}_mean"]) and best[f"{y}_std"] == pytest.approx(same[f"{y}_std"], abs=1e-6)
+
+
 def test_the_histogram_counts_every_candidate(search):
     scores = [r.score for r in search.scored.select("score").collect()]
     rows = ops.score_histogram(search.scored, 8).collect()
