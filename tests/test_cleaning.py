@@ -119,3 +119,36 @@ def test_removal_counts_have_nine_rows_per_session(spark, exact):
     got = {(r["channel"], r["rule"]): r["n"] for r in counts.collect()}
     assert len(got) == 9
     assert got[("gas", "hard")] == 2
+
+
+def test_neighbour_steps_follow_their_definition_without_window_frames(spark):
+    import random
+    from statistics import stdev
+
+    rng = random.Random(3)
+    gas = [None if rng.random() < 0.3 else 100.0 + rng.random() + 80.0 * (rng.random() < 0.1) for _ in range(300)]
+    rows = order_readings(typed_rows(spark, gas)).localCheckpoint()
+    cfg = CleaningConfig(spike_multiplier=1.5)
+
+    def spike(i: int) -> bool:
+        near = [v for v in gas[max(i - 5, 0):i + 5] if v is not None]
+        if not 0 < i < len(gas) - 1 or None in gas[i - 1:i + 2] or len(near) < 3:
+            return False
+        return min(abs(gas[i] - gas[i - 1]), abs(gas[i] - gas[i + 1])) > 1.5 * stdev(near)
+
+    def fill(values: list) -> list:
+        return [next((v for v in values[max(i - 3, 0):i + 1][::-1] if v is not None), None) for i in range(len(values))]
+
+    masked = cleaning.neighbour_spike_mask(rows, cfg)
+    expected = [spike(i) for i in range(len(gas))]
+    assert any(expected) and _values(masked, "spike_gas") == expected
+    left = [None if hit else v for v, hit in zip(gas, expected)]
+    filled = cleaning.gap_fill(masked, 3)
+    assert _values(filled) == fill(fill(left)[::-1])[::-1]
+    assert "Window" not in filled._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reading_times_are_assembled_once_per_row(spark):
+    df = with_reading_time(spark.createDataFrame([("30-02-2026 10:00",), ("02-30-2026 10:00",), ("02-28-2026 10:00",)], "ts_raw string"))
+    assert [r["ts"] for r in df.collect()] == [None, None, datetime(2026, 2, 28, 10, 0)]
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("make_timestamp") == 1
